@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF so Python workers need no install of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalise_name(name: str) -> str:
     """NFC form, Unicode lower case, trimmed, inner white space runs collapsed."""
