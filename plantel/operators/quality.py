@@ -265,7 +265,7 @@ def number_conflicts(numbers: DataFrame, players: DataFrame) -> DataFrame:
         .filter(F.col("_lo") != F.col("_hi"))
         .select("equipo", "dorsal")
     )
-    return rows.join(shared, ["equipo", "dorsal"], "left_semi")
+    return rows.join(shared, ["equipo", "dorsal"], "left_semi").select("jugador", "dorsal", "equipo")
 
 
 def audit_roster(numbers: DataFrame, players: DataFrame) -> DataFrame:
