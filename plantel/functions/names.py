@@ -19,8 +19,7 @@ def normalise_name(name: str) -> str:
     return " ".join(unicodedata.normalize("NFC", name).lower().split())
 
 
-@F.pandas_udf("string")
-def _name_key(names: pd.Series) -> pd.Series:
+def _keys(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else normalise_name(s))
 
 
@@ -30,4 +29,4 @@ def name_key(col: Column) -> Column:
     Spark has no Unicode normalisation function, so this one small step runs
     as an Arrow-batched pandas UDF over distinct names.
     """
-    return _name_key(col)
+    return F.pandas_udf(_keys, "string")(col)
