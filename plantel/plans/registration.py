@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from plantel.operators.numbering import number_rows, position_preferences
 from plantel.operators.quality import violations, with_repeat_flag
-from plantel.operators.ranking import global_position
 from plantel.schema import FALLBACK_COUNT, FALLBACK_FIRST, MAX_NUMBER
 from plantel.session import work_folder
 
@@ -141,10 +140,10 @@ def register_units(
     (rule violations, broken lines), as ``(unit, motivo, detalle)``.
     """
     base = work_folder(spark, job)
+    # Units compare by their ordering columns, packed in one struct.
     extra = [F.min(c).alias(c) for c in unit_order if c != unit]
     units = rows.groupBy(unit).agg(*extra) if extra else rows.select(unit).distinct()
-    units = global_position(units, [F.col(c) for c in unit_order], name="_uord")
-    units = units.select(unit, "_uord")
+    units = units.select(unit, F.struct(*[F.col(c) for c in unit_order]).alias("_uord"))
 
     reasons = [bad_units.select(unit, "motivo", "detalle")]
     # Names repeated inside a unit.
@@ -160,6 +159,8 @@ def register_units(
     early = reasons[0]
     for r in reasons[1:]:
         early = early.unionByName(r)
+    early.write.mode("overwrite").parquet(f"{base}/motivos")
+    early = spark.read.parquet(f"{base}/motivos")
     early_units = early.select(unit).distinct().withColumn("_early", F.lit(True))
 
     status_path = f"{base}/estado-0"
@@ -203,18 +204,26 @@ def register_units(
 
     accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED).select(unit), unit, "left_semi")
     numbered = number_rows(accepted, list(key), ["_uord", row_order], held=held)
-    late = _late_reasons(prepared, status, unit, row_order, held)
+    wave_rejected = status.filter(F.col("estado") == REJECTED).join(early_units, unit, "left_anti")
+    late = _late_reasons(prepared, status, wave_rejected, unit, row_order)
     rejections = early.unionByName(late)
     return Registration(roster=numbered, verdicts=status, rejections=rejections, waves=wave)
 
 
-def _late_reasons(prepared: DataFrame, status: DataFrame, unit: str, row_order: str, held) -> DataFrame:
-    """Reasons of units rejected in a wave: a name or a number taken before them."""
-    rejected = status.filter(F.col("estado") == REJECTED)
+def _late_reasons(prepared: DataFrame, status: DataFrame, rejected: DataFrame, unit: str, row_order: str) -> DataFrame:
+    """Reasons of units rejected in a wave: a name or a number taken before them.
+
+    Only the rows of those units, and the accepted rows that share a name or
+    a team with them, take part.
+    """
     accepted = status.filter(F.col("estado") == ACCEPTED)
     rows = prepared.join(rejected.select(unit), unit, "left_semi")
-    acc_rows = prepared.join(accepted.select(unit), unit, "left_semi")
-    first_acc = acc_rows.filter(F.col("nombre").isNotNull()).groupBy("nombre").agg(F.min("_uord").alias("_m"))
+    acc_all = prepared.join(accepted.select(unit), unit, "left_semi")
+    teams = rows.filter(F.col("equipo").isNotNull()).select("equipo").distinct()
+    names = rows.filter(F.col("nombre").isNotNull()).select("nombre").distinct()
+    acc_rows = acc_all.join(teams, "equipo", "left_semi")
+    acc_named = acc_all.join(names, "nombre", "left_semi")
+    first_acc = acc_named.groupBy("nombre").agg(F.min("_uord").alias("_m"))
     clash = rows.join(first_acc, "nombre").filter(F.col("_m") < F.col("_uord")).select(
         unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")
     )

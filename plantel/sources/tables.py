@@ -10,7 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a table arrives in fewer splits than cores.
+
+    Small tables stored as one Parquet row group scan as a single task; a
+    round-robin repartition then lets the per-row parsing and checks run in
+    parallel.  Tables that already scan in enough splits are left as they
+    are, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_players(spark: SparkSession, folder: str) -> DataFrame:
