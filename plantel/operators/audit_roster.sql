@@ -1,6 +1,6 @@
 -- Every distinct problem of the held numbers.
 WITH first_row AS (
-  SELECT nombre, arg_min(equipo, seq) AS equipo FROM futbolistas WHERE nombre IS NOT NULL GROUP BY nombre
+  SELECT nombre, (list(equipo ORDER BY seq))[1] AS equipo FROM futbolistas WHERE nombre IS NOT NULL GROUP BY nombre
 ), t AS (
   SELECT DISTINCT d.jugador, d.dorsal, f.equipo FROM dorsales d JOIN first_row f ON f.nombre = d.jugador
   WHERE d.dorsal IS NOT NULL AND f.equipo IS NOT NULL

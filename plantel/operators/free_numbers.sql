@@ -1,6 +1,6 @@
 -- Numbers 1..99 nobody of the team holds.
 WITH first_row AS (
-  SELECT nombre, arg_min(equipo, seq) AS equipo FROM futbolistas WHERE nombre IS NOT NULL GROUP BY nombre
+  SELECT nombre, (list(equipo ORDER BY seq))[1] AS equipo FROM futbolistas WHERE nombre IS NOT NULL GROUP BY nombre
 ), held AS (
   SELECT DISTINCT t.equipo, d.dorsal FROM dorsales d JOIN first_row t ON t.nombre = d.jugador
   WHERE d.dorsal BETWEEN 1 AND 99 AND t.equipo IS NOT NULL
