@@ -72,42 +72,95 @@ def _free_counts(rows: DataFrame, held: DataFrame | None) -> DataFrame:
     ).drop("_h")
 
 
-def _number_bounds(live: DataFrame, unit: str, row_order: str) -> DataFrame:
-    """Per undecided unit: can it run out of numbers (lower bound), is it safe (upper bound)."""
+def _number_bounds(live: DataFrame, unit: str, row_order: str, base: str, wave: int, cached: list) -> DataFrame:
+    """Per undecided unit: ``_num_rej`` (no number even with the smallest
+    roster) and ``_num_risk`` (some row may lack a number with the largest).
+
+    Only bounded sets are ranked.  A team never holds more than 99 accepted
+    rows, so the accepted rows of a team travel as one small array.  Of the
+    undecided rows, only the first 99 of each (team, pool, unit) can still
+    matter for the smallest roster, and only the first 99 live rows of each
+    (team, pool) for the largest; ``row_number() <= 99`` is applied per
+    partition before the shuffle, so a team or unit holding a large share of
+    the rows does not land whole in one task.  Rows past those limits are
+    settled by counts alone.
+    """
+    spark = live.sparkSession
     order = [F.col("_uord"), F.col(row_order)]
     teamed = live.filter(F.col("equipo").isNotNull())
-    pool = Window.partitionBy("equipo", "preferidos").orderBy(*order)
-    pool_before = pool.rowsBetween(Window.unboundedPreceding, -1)
-    team_before = Window.partitionBy("equipo").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    own_pool = Window.partitionBy("equipo", "preferidos", unit).orderBy(F.col(row_order))
+    pool_key = ["equipo", "preferidos"]
+    und = teamed.filter(~F.col("_acc"))
+
+    # Accepted rows, numbered among themselves (at most 99 per team).
+    acc = teamed.filter(F.col("_acc")).withColumn(
+        "_arank", F.row_number().over(Window.partitionBy(*pool_key).orderBy(*order))
+    )
+    # Arrival keys of accepted rows per pool, and of accepted overflow rows per team.
+    pool_accs = acc.groupBy(*pool_key).agg(F.collect_list("_uord").alias("_pool_accs"))
+    ovf_accs = acc.filter(F.col("_arank") > F.col("_fpref")).groupBy("equipo").agg(
+        F.collect_list("_uord").alias("_ovf_accs")
+    )
+
+    # Smallest roster: accepted rows before the unit, plus the unit's own rows.
+    own_pool = Window.partitionBy(*pool_key, unit).orderBy(F.col(row_order))
+    cand = und.withColumn("_own", F.row_number().over(own_pool)).filter(F.col("_own") <= MAX_NUMBER)
+    cand = cand.join(pool_accs, pool_key, "left").join(ovf_accs, "equipo", "left")
+    acc_before = F.coalesce(F.size(F.filter("_pool_accs", lambda u: u < F.col("_uord"))), F.lit(0))
+    acc_ovf_before = F.coalesce(F.size(F.filter("_ovf_accs", lambda u: u < F.col("_uord"))), F.lit(0))
+    cand = cand.withColumn("_ovf_lo", (acc_before + F.col("_own") - 1) >= F.col("_fpref"))
     own_team_before = Window.partitionBy("equipo", unit).orderBy(F.col(row_order)).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    acc = F.col("_acc")
-    # Largest roster: every live row counts.
-    w = teamed.withColumn("_ovf_hi", (F.row_number().over(pool) - 1) >= F.col("_fpref"))
-    w = w.withColumn(
-        "_null_hi",
-        F.col("_ovf_hi")
-        & (F.coalesce(F.sum(F.col("_ovf_hi").cast("int")).over(team_before), F.lit(0)) >= F.col("_ffb")),
+    own_ovf = F.coalesce(F.sum(F.col("_ovf_lo").cast("int")).over(own_team_before), F.lit(0))
+    cand = cand.withColumn("_null_lo", F.col("_ovf_lo") & ((acc_ovf_before + own_ovf) >= F.col("_ffb")))
+    cand = cand.select(unit, "nombre", "equipo", "_null_lo").persist()
+    cached.append(cand)
+
+    # Largest roster: the first 99 live rows of each pool.
+    live_pool = Window.partitionBy(*pool_key).orderBy(*order)
+    hi = teamed.withColumn("_lrank", F.row_number().over(live_pool)).filter(F.col("_lrank") <= MAX_NUMBER)
+    hi = hi.withColumn("_ovf_hi", (F.col("_lrank") - 1) >= F.col("_fpref"))
+    team_before = Window.partitionBy("equipo").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    hi_ovf = F.coalesce(F.sum(F.col("_ovf_hi").cast("int")).over(team_before), F.lit(0))
+    hi = hi.withColumn("_null_hi", F.col("_ovf_hi") & (hi_ovf >= F.col("_ffb"))).filter(~F.col("_acc"))
+    hi = hi.select(unit, *pool_key, "_null_hi").persist()
+    cached.append(hi)
+
+    # Units with rows past the limits: by counts per (team, pool, unit).
+    und_counts = und.groupBy(unit, *pool_key).agg(F.count(F.lit(1)).alias("_n"))
+    hi_counts = hi.groupBy(unit, *pool_key).agg(F.count(F.lit(1)).alias("_nh"))
+    past = und_counts.join(hi_counts, [unit, *pool_key], "left").select(
+        unit, "equipo",
+        (F.col("_n") > MAX_NUMBER).alias("_past_own"),
+        (F.col("_n") > F.coalesce(F.col("_nh"), F.lit(0))).alias("_past_live"),
+    ).persist()
+    cached.append(past)
+
+    # Rows and groups that certainly find no number, kept as rejection reasons.
+    reasons = cand.filter("_null_lo").select(
+        unit, F.lit("sin_dorsal").alias("motivo"), F.concat_ws(" / ", "nombre", "equipo").alias("detalle")
+    ).unionByName(
+        past.filter("_past_own").select(
+            unit, F.lit("sin_dorsal").alias("motivo"), F.concat(F.lit("equipo "), F.col("equipo")).alias("detalle")
+        )
     )
-    # Smallest roster: accepted rows, plus the unit's own earlier rows.
-    acc_before = F.coalesce(F.sum(acc.cast("int")).over(pool_before), F.lit(0))
-    own_before = F.when(acc, 0).otherwise(F.row_number().over(own_pool) - 1)
-    w = w.withColumn("_ovf_lo", (acc_before + own_before) >= F.col("_fpref"))
-    acc_ovf = F.coalesce(F.sum((acc & F.col("_ovf_lo")).cast("int")).over(team_before), F.lit(0))
-    own_ovf = F.when(acc, 0).otherwise(
-        F.coalesce(F.sum(F.col("_ovf_lo").cast("int")).over(own_team_before), F.lit(0))
+    reasons.write.mode("overwrite").parquet(f"{base}/sin-dorsal-{wave}")
+
+    lo = cand.groupBy(unit).agg(F.max(F.col("_null_lo").cast("int")).alias("_num_rej"))
+    hi_units = hi.groupBy(unit).agg(F.max(F.col("_null_hi").cast("int")).alias("_risk_hi"))
+    past_units = past.groupBy(unit).agg(
+        F.max(F.col("_past_own").cast("int")).alias("_rej_past"),
+        F.max(F.col("_past_live").cast("int")).alias("_risk_past"),
     )
-    w = w.withColumn("_null_lo", F.col("_ovf_lo") & ((acc_ovf + own_ovf) >= F.col("_ffb")))
-    return (
-        w.filter(~acc)
-        .groupBy(unit)
-        .agg(F.max(F.col("_null_lo").cast("int")).alias("_num_rej"), F.max(F.col("_null_hi").cast("int")).alias("_num_risk"))
+    out = past_units.join(lo, unit, "left").join(hi_units, unit, "left").fillna(0)
+    return out.select(
+        unit,
+        F.greatest("_num_rej", "_rej_past").alias("_num_rej"),
+        F.greatest("_risk_hi", "_risk_past").alias("_num_risk"),
     )
 
 
-def _name_bounds(live: DataFrame, unit: str) -> DataFrame:
+def _name_bounds(live: DataFrame, unit: str, base: str, wave: int) -> DataFrame:
     """Per undecided unit: name taken by an accepted earlier unit / by a live earlier unit."""
     named = live.filter(F.col("nombre").isNotNull())
     per_name = named.groupBy("nombre").agg(
@@ -115,6 +168,9 @@ def _name_bounds(live: DataFrame, unit: str) -> DataFrame:
         F.min("_uord").alias("_m_live"),
     )
     rows = named.filter(~F.col("_acc")).select(unit, "_uord", "nombre").join(per_name, "nombre")
+    rows.filter(F.col("_m_acc") < F.col("_uord")).select(
+        unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")
+    ).write.mode("overwrite").parquet(f"{base}/nombres-{wave}")
     return rows.groupBy(unit).agg(
         F.max((F.col("_m_acc") < F.col("_uord")).cast("int")).alias("_name_rej"),
         F.max((F.col("_m_live") < F.col("_uord")).cast("int")).alias("_name_risk"),
@@ -178,77 +234,48 @@ def register_units(
     prepared = spark.read.parquet(prepared_path)
 
     wave = 0
-    while status.filter(F.col("estado") == UNDECIDED).limit(1).count() > 0:
+    while True:
+        # The earliest open unit has every earlier unit decided, so its
+        # smallest roster is exact and no risk remains beyond the bounds.
+        first = status.filter(F.col("estado") == UNDECIDED).orderBy("_uord").select(unit).first()
+        if first is None:
+            break
         wave += 1
         if wave > MAX_WAVES:
             raise RuntimeError("registration did not settle")
         live = prepared.join(status.filter(F.col("estado") >= 0).select(unit, "estado"), unit).withColumn(
             "_acc", F.col("estado") == ACCEPTED
+        ).persist()
+        cached = [live]
+        nb = _number_bounds(live, unit, row_order, base, wave, cached)
+        nm = _name_bounds(live, unit, base, wave)
+        decided = status.join(nb, unit, "left").join(nm, unit, "left").fillna(
+            0, subset=["_num_rej", "_num_risk", "_name_rej", "_name_risk"]
         )
-        nb = _number_bounds(live, unit, row_order)
-        nm = _name_bounds(live, unit)
-        decided = (
-            status.join(nb, unit, "left").join(nm, unit, "left").fillna(
-                0, subset=["_num_rej", "_num_risk", "_name_rej", "_name_risk"]
-            )
-        )
+        exact = F.col(unit) == F.lit(first[0])
         new_state = (
             F.when(F.col("estado") != UNDECIDED, F.col("estado"))
             .when((F.col("_name_rej") == 1) | (F.col("_num_rej") == 1), REJECTED)
-            .when((F.col("_name_risk") == 0) & (F.col("_num_risk") == 0), ACCEPTED)
+            .when((F.col("_name_risk") == 0) & ((F.col("_num_risk") == 0) | exact), ACCEPTED)
             .otherwise(UNDECIDED)
         )
         path = f"{base}/estado-{wave}"
         decided.select(unit, "_uord", new_state.alias("estado")).write.mode("overwrite").parquet(path)
         status = spark.read.parquet(path)
+        for df in cached:
+            df.unpersist()
 
     accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED).select(unit), unit, "left_semi")
     numbered = number_rows(accepted, list(key), ["_uord", row_order], held=held)
-    wave_rejected = status.filter(F.col("estado") == REJECTED).join(early_units, unit, "left_anti")
-    late = _late_reasons(prepared, status, wave_rejected, unit, row_order)
-    rejections = early.unionByName(late)
+    rejections = early
+    for w in range(1, wave + 1):
+        for part in ("nombres", "sin-dorsal"):
+            found = spark.read.parquet(f"{base}/{part}-{w}")
+            newly = status.filter(F.col("estado") == REJECTED).select(unit)
+            rejections = rejections.unionByName(found.join(newly, unit, "left_semi"))
     return Registration(roster=numbered, verdicts=status, rejections=rejections, waves=wave)
 
 
-def _late_reasons(prepared: DataFrame, status: DataFrame, rejected: DataFrame, unit: str, row_order: str) -> DataFrame:
-    """Reasons of units rejected in a wave: a name or a number taken before them.
-
-    Only the rows of those units, and the accepted rows that share a name or
-    a team with them, take part.
-    """
-    accepted = status.filter(F.col("estado") == ACCEPTED)
-    rows = prepared.join(rejected.select(unit), unit, "left_semi")
-    acc_all = prepared.join(accepted.select(unit), unit, "left_semi")
-    teams = rows.filter(F.col("equipo").isNotNull()).select("equipo").distinct()
-    names = rows.filter(F.col("nombre").isNotNull()).select("nombre").distinct()
-    acc_rows = acc_all.join(teams, "equipo", "left_semi")
-    acc_named = acc_all.join(names, "nombre", "left_semi")
-    first_acc = acc_named.groupBy("nombre").agg(F.min("_uord").alias("_m"))
-    clash = rows.join(first_acc, "nombre").filter(F.col("_m") < F.col("_uord")).select(
-        unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")
-    )
-    # Numbers: each rejected unit numbered on its own after the accepted rows before it.
-    both = acc_rows.withColumn("_acc", F.lit(True)).unionByName(rows.withColumn("_acc", F.lit(False)))
-    nb = both.filter(F.col("equipo").isNotNull())
-    order = [F.col("_uord"), F.col(row_order)]
-    pool_before = Window.partitionBy("equipo", "preferidos").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    team_before = Window.partitionBy("equipo").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    own_pool = Window.partitionBy("equipo", "preferidos", unit).orderBy(F.col(row_order))
-    own_team_before = Window.partitionBy("equipo", unit).orderBy(F.col(row_order)).rowsBetween(Window.unboundedPreceding, -1)
-    acc = F.col("_acc")
-    acc_before = F.coalesce(F.sum(acc.cast("int")).over(pool_before), F.lit(0))
-    own_before = F.when(acc, 0).otherwise(F.row_number().over(own_pool) - 1)
-    nb = nb.withColumn("_ovf", (acc_before + own_before) >= F.col("_fpref"))
-    acc_ovf = F.coalesce(F.sum((acc & F.col("_ovf")).cast("int")).over(team_before), F.lit(0))
-    own_ovf = F.when(acc, 0).otherwise(F.coalesce(F.sum(F.col("_ovf").cast("int")).over(own_team_before), F.lit(0)))
-    nb = nb.withColumn("_none", ~acc & F.col("_ovf") & ((acc_ovf + own_ovf) >= F.col("_ffb")))
-    empty = nb.filter("_none").select(
-        unit, F.lit("sin_dorsal").alias("motivo"),
-        F.concat_ws(" / ", F.col("nombre"), F.col("equipo")).alias("detalle"),
-    )
-    return clash.unionByName(empty)
-
-
 # Player batches -------------------------------------------------------------
 
 
