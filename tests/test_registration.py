@@ -110,7 +110,6 @@ def test_registration_with_skewed_team_and_exhaustion(spark):
     import datetime as dt
     from decimal import Decimal
 
-    from plantel.operators.numbering import position_preferences
     from plantel.plans.registration import register_batches
     from plantel.schema import PLAYER_SCHEMA
 
