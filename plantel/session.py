@@ -30,14 +30,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
+    """The shared folder for checkpoints and the tables jobs write.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder).  When neither is set, jobs fall back to a
+    ``plantel-work`` folder in the session's warehouse directory, which a
+    cluster keeps on shared storage as well.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a shared folder for checkpoints and job tables"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/plantel-work"
     return root.rstrip("/")
 
 
