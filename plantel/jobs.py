@@ -100,7 +100,7 @@ def quarantine_players(spark: SparkSession, folder: str) -> DataFrame:
     players, positions = _p(spark, folder), _pos(spark, folder)
     out = work_folder(spark, "cuarentena")
     Q.split_quarantine(players, positions, f"{out}/limpios", f"{out}/cuarentena")
-    return Q.quarantine_players(players, positions)
+    return Q.read_quarantine(spark, f"{out}/limpios", f"{out}/cuarentena")
 
 
 def dedupe_resent_players(spark: SparkSession, folder: str) -> DataFrame:

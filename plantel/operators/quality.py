@@ -139,6 +139,15 @@ def split_quarantine(players: DataFrame, positions: DataFrame, clean_path: str,
         joined.unpersist()
 
 
+def read_quarantine(spark, clean_path: str, quarantine_path: str) -> DataFrame:
+    """(seq, valido, motivos) of every row, from the tables ``split_quarantine`` wrote."""
+    clean = spark.read.parquet(clean_path).select(
+        "seq", F.lit(True).alias("valido"), F.array().cast("array<string>").alias("motivos")
+    )
+    bad = spark.read.parquet(quarantine_path).select("seq", F.lit(False).alias("valido"), "motivos")
+    return clean.unionByName(bad)
+
+
 def lote_checks(players: DataFrame, positions: DataFrame) -> DataFrame:
     """Per delivery batch: rows, rule-breaking rows, and whether it could be accepted."""
     v = violations(players, positions, repeat_keys=("lote", "nombre"))
