@@ -317,3 +317,49 @@ def register_players(spark: SparkSession, players: DataFrame, positions: DataFra
     roster.write.mode("overwrite").parquet(f"{out}/roster")
     reg.rejections.write.mode("overwrite").parquet(f"{out}/rechazos")
     return spark.read.parquet(f"{out}/roster")
+
+
+# Appending to a stored roster ---------------------------------------------------
+
+
+def stored_roster(spark: SparkSession, path: str, before: int | None = None) -> Roster | None:
+    """Names and held numbers of a roster stored as ``<path>/batch=N`` folders.
+
+    Only folders with ``N < before`` count when ``before`` is given.
+    """
+    from plantel.operators.numbering import held_sets
+    from plantel.schema import MIN_NUMBER
+
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return None
+    stored = spark.read.parquet(path)
+    if before is not None:
+        stored = stored.filter(F.col("batch") < before)
+    held = stored.filter(F.col("equipo").isNotNull() & F.col("dorsal").between(MIN_NUMBER, MAX_NUMBER))
+    return Roster(names=stored.select("nombre"), held=held_sets(held.select("equipo", "dorsal").distinct()))
+
+
+def append_batches(
+    spark: SparkSession,
+    players: DataFrame,
+    positions: DataFrame,
+    out_path: str,
+    batch_id: int,
+    batch_order: Sequence[str] = ("lote",),
+) -> Registration:
+    """Register new delivery batches against the roster stored in ``out_path``.
+
+    Accepted rows go to ``<out>/roster/batch=<batch_id>`` and reasons to
+    ``<out>/rechazos/batch=<batch_id>``.  Only folders of earlier batch ids
+    count as the stored roster, and this call overwrites its own folders, so
+    running the same ``batch_id`` again gives the same roster.
+    """
+    roster = stored_roster(spark, f"{out_path}/roster", before=batch_id)
+    reg = register_batches(spark, players, positions, batch_order=batch_order, roster=roster)
+    reg.roster.select("seq", "nombre", "equipo", "lote", "dorsal").write.mode("overwrite").parquet(
+        f"{out_path}/roster/batch={batch_id}"
+    )
+    reg.rejections.write.mode("overwrite").parquet(f"{out_path}/rechazos/batch={batch_id}")
+    return reg

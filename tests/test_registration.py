@@ -140,3 +140,22 @@ def test_registration_with_skewed_team_and_exhaustion(spark):
     got = {r.seq: r.dorsal for r in reg.roster.collect()}
     assert got == expected
     assert verdicts[5] == -1
+
+
+def test_appending_in_steps_equals_one_run_and_replays_change_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from plantel.plans.registration import append_batches
+    from plantel.session import work_folder
+    from plantel.sources.tables import read_players, read_positions
+
+    folder = _folder("sf0.01")
+    players, positions = read_players(spark, folder), read_positions(spark, folder)
+    out = work_folder(spark, "prueba-anexos")
+    lotes = sorted(r.lote for r in players.select("lote").distinct().collect())
+    first, rest = lotes[:2], lotes[2:]
+    append_batches(spark, players.filter(F.col("lote").isin(first)), positions, out, 0)
+    append_batches(spark, players.filter(F.col("lote").isin(rest)), positions, out, 1)
+    append_batches(spark, players.filter(F.col("lote").isin(rest)), positions, out, 1)
+    stored = {r.seq: r.dorsal for r in spark.read.parquet(f"{out}/roster").collect()}
+    assert stored == {r.seq: r.dorsal for r in jobs.register_players(spark, folder).collect()}
