@@ -187,6 +187,7 @@ def register_units(
     bad_units: DataFrame,
     roster: Roster | None = None,
     job: str = "registro",
+    carry: Sequence[str] = (),
 ) -> Registration:
     """Decide every unit and number the accepted rows.
 
@@ -194,6 +195,7 @@ def register_units(
     ``row_order``, the unique ``key``, ``nombre``, ``equipo`` and
     ``preferidos``.  ``bad_units`` lists units already known to be rejected
     (rule violations, broken lines), as ``(unit, motivo, detalle)``.
+    ``carry`` names further columns kept on the numbered roster rows.
     """
     base = work_folder(spark, job)
     # Units compare by their ordering columns, packed in one struct.
@@ -226,7 +228,10 @@ def register_units(
     status = spark.read.parquet(status_path)
 
     prepared = _free_counts(
-        rows.select(unit, row_order, *[k for k in key if k not in (unit, row_order)], "nombre", "equipo", "preferidos"),
+        rows.select(
+            unit, row_order, *[k for k in key if k not in (unit, row_order)], "nombre", "equipo", "preferidos",
+            *[c for c in carry if c not in (unit, row_order, "nombre", "equipo", *key)],
+        ),
         held,
     )
     prepared_path = f"{base}/filas"
