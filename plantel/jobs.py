@@ -240,6 +240,12 @@ def register_players(spark: SparkSession, folder: str) -> DataFrame:
     return G.register_players(spark, _p(spark, folder), _pos(spark, folder))
 
 
+def registration_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reason each rejected batch was turned away: (lote, motivo, detalle)."""
+    reg = G.register_batches(spark, _p(spark, folder), _pos(spark, folder))
+    return reg.rejections.select("lote", "motivo", "detalle")
+
+
 # Delivery files ----------------------------------------------------------------------
 
 
@@ -274,6 +280,12 @@ def load_players_csv(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_players_csv(spark, _lines(spark, folder), _pos(spark, folder))
 
 
+def csv_load_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reason each rejected delivery file was turned away: (archivo, motivo, detalle)."""
+    reg = L.load_files(spark, _lines(spark, folder), _pos(spark, folder))
+    return reg.rejections.select("archivo", "motivo", "detalle")
+
+
 def csv_load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.csv_load_and_report(spark, _lines(spark, folder), _pos(spark, folder), DEFAULT_CUTOFF)
 

@@ -159,3 +159,14 @@ def test_appending_in_steps_equals_one_run_and_replays_change_nothing(spark):
     append_batches(spark, players.filter(F.col("lote").isin(rest)), positions, out, 1)
     stored = {r.seq: r.dorsal for r in spark.read.parquet(f"{out}/roster").collect()}
     assert stored == {r.seq: r.dorsal for r in jobs.register_players(spark, folder).collect()}
+
+
+def test_rejection_listings_name_exactly_the_rejected_units(spark):
+    folder = _folder("sf0.01")
+    accepted_lotes = {r.lote for r in jobs.register_players(spark, folder).select("lote").distinct().collect()}
+    all_lotes = {r.lote for r in spark.read.parquet(f"{folder}/futbolistas.parquet").select("lote").distinct().collect()}
+    rejected = {r.lote for r in jobs.registration_rejections(spark, folder).select("lote").distinct().collect()}
+    assert rejected == all_lotes - accepted_lotes
+    loaded = {r.archivo for r in jobs.load_players_csv(spark, folder).select("archivo").distinct().collect()}
+    refused = {r.archivo for r in jobs.csv_load_rejections(spark, folder).select("archivo").distinct().collect()}
+    assert not loaded & refused
