@@ -5,6 +5,8 @@ order without funnelling them through one task: rows are range-partitioned
 on the order, numbered inside each partition, and shifted by the row count
 of the partitions before them.  Only one row per partition reaches the small
 offset table, so the work grows with the partitions, not with the rows.
+The partition-tagged rows are written once below the checkpoint folder so
+that both uses see the same tags.
 """
 
 from __future__ import annotations
@@ -14,13 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantel.session import cut_lineage
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (a total order)."""
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    ranged = ranged.persist()
+    # The partition tags must not change between the two uses below, even if
+    # a recomputation would sample other range bounds: store them once.
+    ranged = cut_lineage(ranged, spark, "posiciones")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
