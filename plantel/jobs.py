@@ -20,7 +20,7 @@ from plantel.schema import DEFAULT_CUTOFF
 from plantel.sources import delivery as V
 from plantel.sources import export as X
 from plantel.sources.tables import read_csv_lines, read_numbers, read_players, read_positions
-from plantel.session import work_folder
+from plantel.session import cut_lineage, work_folder
 
 # Monthly cutoffs of the multi-cutoff team report, and the as-of moment.
 CUTOFF_FIRST = "2019-07-01"
@@ -272,8 +272,9 @@ def csv_file_checks(spark: SparkSession, folder: str) -> DataFrame:
 def csv_quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Problems of every data line; bad lines are also written to a quarantine table."""
     lines, positions = _lines(spark, folder), _pos(spark, folder)
-    V.write_line_quarantine(lines, positions, work_folder(spark, "cuarentena-lineas"))
-    return V.csv_quarantine_lines(lines, positions)
+    problems = cut_lineage(V.csv_quarantine_lines(lines, positions), spark, "problemas-lineas")
+    V.write_line_quarantine(problems, lines, work_folder(spark, "cuarentena-lineas"))
+    return problems
 
 
 def load_players_csv(spark: SparkSession, folder: str) -> DataFrame:
