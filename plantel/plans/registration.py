@@ -72,9 +72,12 @@ def _free_counts(rows: DataFrame, held: DataFrame | None) -> DataFrame:
     ).drop("_h")
 
 
-def _number_bounds(live: DataFrame, unit: str, row_order: str, base: str, wave: int, cached: list) -> DataFrame:
+def _number_bounds(
+    live: DataFrame, unit: str, row_order: str, cached: list
+) -> tuple[DataFrame, DataFrame]:
     """Per undecided unit: ``_num_rej`` (no number even with the smallest
-    roster) and ``_num_risk`` (some row may lack a number with the largest).
+    roster) and ``_num_risk`` (some row may lack a number with the largest);
+    and the rows or groups certainly left without a number, as reasons.
 
     Only bounded sets are ranked.  A team never holds more than 99 accepted
     rows, so the accepted rows of a team travel as one small array.  Of the
@@ -144,7 +147,6 @@ def _number_bounds(live: DataFrame, unit: str, row_order: str, base: str, wave:
             unit, F.lit("sin_dorsal").alias("motivo"), F.concat(F.lit("equipo "), F.col("equipo")).alias("detalle")
         )
     )
-    reasons.write.mode("overwrite").parquet(f"{base}/sin-dorsal-{wave}")
 
     lo = cand.groupBy(unit).agg(F.max(F.col("_null_lo").cast("int")).alias("_num_rej"))
     hi_units = hi.groupBy(unit).agg(F.max(F.col("_null_hi").cast("int")).alias("_risk_hi"))
@@ -153,14 +155,15 @@ def _number_bounds(live: DataFrame, unit: str, row_order: str, base: str, wave:
         F.max(F.col("_past_live").cast("int")).alias("_risk_past"),
     )
     out = past_units.join(lo, unit, "left").join(hi_units, unit, "left").fillna(0)
-    return out.select(
+    verdicts = out.select(
         unit,
         F.greatest("_num_rej", "_rej_past").alias("_num_rej"),
         F.greatest("_risk_hi", "_risk_past").alias("_num_risk"),
     )
+    return verdicts, reasons
 
 
-def _name_bounds(live: DataFrame, unit: str, base: str, wave: int) -> DataFrame:
+def _name_bounds(live: DataFrame, unit: str, base: str, wave: int, number_reasons: DataFrame) -> DataFrame:
     """Per undecided unit: name taken by an accepted earlier unit / by a live earlier unit."""
     named = live.filter(F.col("nombre").isNotNull())
     per_name = named.groupBy("nombre").agg(
@@ -168,9 +171,11 @@ def _name_bounds(live: DataFrame, unit: str, base: str, wave: int) -> DataFrame:
         F.min("_uord").alias("_m_live"),
     )
     rows = named.filter(~F.col("_acc")).select(unit, "_uord", "nombre").join(per_name, "nombre")
-    rows.filter(F.col("_m_acc") < F.col("_uord")).select(
+    clashes = rows.filter(F.col("_m_acc") < F.col("_uord")).select(
         unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")
-    ).write.mode("overwrite").parquet(f"{base}/nombres-{wave}")
+    )
+    # The per-wave reasons: name clashes plus the rows left without a number.
+    clashes.unionByName(number_reasons).write.mode("overwrite").parquet(f"{base}/motivos-{wave}")
     return rows.groupBy(unit).agg(
         F.max((F.col("_m_acc") < F.col("_uord")).cast("int")).alias("_name_rej"),
         F.max((F.col("_m_live") < F.col("_uord")).cast("int")).alias("_name_risk"),
@@ -252,8 +257,8 @@ def register_units(
             "_acc", F.col("estado") == ACCEPTED
         ).persist()
         cached = [live]
-        nb = _number_bounds(live, unit, row_order, base, wave, cached)
-        nm = _name_bounds(live, unit, base, wave)
+        nb, number_reasons = _number_bounds(live, unit, row_order, cached)
+        nm = _name_bounds(live, unit, base, wave, number_reasons)
         decided = status.join(nb, unit, "left").join(nm, unit, "left").fillna(
             0, subset=["_num_rej", "_num_risk", "_name_rej", "_name_risk"]
         )
@@ -273,11 +278,10 @@ def register_units(
     accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED).select(unit), unit, "left_semi")
     numbered = number_rows(accepted, list(key), ["_uord", row_order], held=held)
     rejections = early
+    rejected = status.filter(F.col("estado") == REJECTED).select(unit)
     for w in range(1, wave + 1):
-        for part in ("nombres", "sin-dorsal"):
-            found = spark.read.parquet(f"{base}/{part}-{w}")
-            newly = status.filter(F.col("estado") == REJECTED).select(unit)
-            rejections = rejections.unionByName(found.join(newly, unit, "left_semi"))
+        found = spark.read.parquet(f"{base}/motivos-{w}")
+        rejections = rejections.unionByName(found.join(rejected, unit, "left_semi"))
     return Registration(roster=numbered, verdicts=status, rejections=rejections, waves=wave)
 
 
