@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and the tables jobs write.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
-    context's checkpoint folder).  When neither is set, jobs fall back to a
-    ``plantel-work`` folder in the session's warehouse directory, which a
-    cluster keeps on shared storage as well.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, or else
+    the context's checkpoint folder.  A session on one machine
+    (``local[...]``) may name it in the environment variable
+    ``PLANTEL_WORK_DIR`` instead.  Without any of them jobs cannot store
+    their tables where every executor sees them, so this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = os.environ.get("PLANTEL_WORK_DIR")
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/plantel-work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
@@ -62,7 +64,17 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    The folder is this run's own and goes when the session's JVM ends.
+    """
     path = work_folder(spark, job)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    drop_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, a folder this run made, when the JVM ends."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
