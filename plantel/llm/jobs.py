@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantel.llm import bpe_tree, embedding_links, host_quality, language_id, licenses, near_duplicates, packing, pseudonyms, token_counts
+from plantel.llm import bpe_tree, embedding_links, host_quality, language_id, licenses, near_duplicates, packing, pitman_yor, pseudonyms, token_counts
 from plantel.llm.vocabularies import vocabulary_file
 
 TOKEN_LIMIT = 4096
@@ -85,3 +85,9 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The near duplicates of every embedding among those with its label, one row per vector."""
     return embedding_links.link_embeddings(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), LEAST_COSINE)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text; one fold in seven is held out of training."""
+    scored = pitman_yor.score_texts(documents(spark, folder), fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
