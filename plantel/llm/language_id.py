@@ -75,10 +75,11 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang") ->
             yield pa.RecordBatch.from_pydict({"label": [name] * len(found), "bucket": pa.array(found, pa.int32()), "n": pa.array(row[found], pa.int64())})
 
     rows = docs.select(F.col(label).cast("string").alias("label"), F.col(text).cast("string").alias("text")).dropna()
-    table = rows.mapInArrow(count, "label string, bucket int, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    labels = sorted(table.label.unique())
+    table = rows.mapInArrow(count, "label string, bucket int, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    labels = sorted(table.column("label").unique().to_pylist())
     counts = np.zeros((len(labels), BUCKETS + 1))
-    counts[np.searchsorted(np.array(labels, dtype=object), table.label), table.bucket] = table.n
+    label, bucket, n = (table.column(c).to_numpy() for c in ("label", "bucket", "n"))
+    counts[np.searchsorted(np.array(labels, dtype=object), label), bucket] = n
     grams = counts[:, :BUCKETS] + SMOOTHING
     return LanguageModel(labels, np.log(counts[:, BUCKETS] / max(1, counts[:, BUCKETS].sum())), np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32))
 

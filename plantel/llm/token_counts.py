@@ -76,7 +76,7 @@ def frequent_lengths(docs: DataFrame, model_file: bytes) -> dict[str, int]:
 
     top = docs.mapInArrow(leaders, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(TABLE_ENTRIES)
     lengths = Lengths({}, model_file)
-    return {row.word: lengths[row.word] for row in top.select("word").collect()}
+    return {word: lengths[word] for word in top.select("word").toArrow().column("word").to_pylist()}
 
 
 def count_tokens(docs: DataFrame, model_file: bytes, limit: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
