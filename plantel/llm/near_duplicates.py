@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantel.llm.components import connected_components
@@ -39,6 +39,9 @@ from plantel.session import cut_lineage
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 
+# Size of the filter that finds the candidates' texts again: 4 MB.
+FILTER_BITS = 1 << 25
+
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -133,10 +136,32 @@ def _alike(least: float):
     return check
 
 
-def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        shingles, bounds = shingle_sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(_signed(shingles)))], ["id", "shingles"])
+def _filter_place(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("place")
+
+
+def full_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the needed documents, and of the few that share their filter bits.
+
+    The filter has a fixed size, so the texts are read in place and never
+    shuffled.  With very many needed documents it lets more others through,
+    which costs time but changes no result.
+    """
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    marked = needed.select(_filter_place(F.col("doc_id"))).groupBy(F.floor(F.col("place") / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
+    shipped = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            chosen = batch.filter(pa.array((shipped.value[place >> 6] >> (place & 63) & 1).astype(bool)))
+            for part in slices([chosen]):
+                shingles, bounds = shingle_sets(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(_signed(shingles)))], ["id", "shingles"])
+
+    return texts.withColumn("place", _filter_place(F.col("doc_id"))).mapInArrow(sets, "id long, shingles array<long>")
 
 
 def confirmed_links(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
@@ -153,8 +178,8 @@ def confirmed_links(texts: DataFrame, leaders: DataFrame, percent: int) -> DataF
         spark,
         "duplicate-candidates",
     )
-    needed = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    sets = cut_lineage(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), spark, "duplicate-sets")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = cut_lineage(full_sets(texts.filter("doc_id is not null"), needed), spark, "duplicate-sets")
     common = F.size(F.array_intersect("one", "other"))
     union = F.size("one") + F.size("other") - common
     return likely.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").filter(100 * common >= percent * union).select("a", "b")
