@@ -25,7 +25,7 @@ from plantel.session import cut_lineage, work_folder
 # Monthly cutoffs of the multi-cutoff team report, and the as-of moment.
 CUTOFF_FIRST = "2019-07-01"
 CUTOFF_LAST = "2024-06-01"
-AS_OF_MOMENT = "2022-07-22 00:00:00"
+AS_OF_MOMENT = "2022-07-22 00:00:00+00:00"
 
 
 def _p(spark, folder):

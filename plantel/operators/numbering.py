@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantel.schema import FALLBACK_FIRST, MAX_NUMBER, MIN_NUMBER, PREFERRED_LAST
-from plantel.session import small_side
+from plantel.session import work_folder
 
 # Most rows of a (team, pool) that can ever hold a number.
 CANDIDATES_PER_POOL = MAX_NUMBER
@@ -47,7 +47,7 @@ def position_preferences(players: DataFrame, positions: DataFrame) -> DataFrame:
         F.lower(F.col("posicion")).alias("_pos_key"), F.col("preferidos").alias("_pref")
     ).dropDuplicates(["_pos_key"])
     keyed = players.withColumn("_pos_key", F.lower(F.trim(F.col("posicion"))))
-    joined = keyed.join(small_side(lookup), "_pos_key", "left")
+    joined = keyed.join(lookup, "_pos_key", "left")
     return joined.withColumn("preferidos", F.coalesce(F.col("_pref"), _empty_list())).drop(
         "_pos_key", "_pref"
     )
@@ -145,13 +145,13 @@ class NumbersExhausted(Exception):
     """A load left players without a shirt number."""
 
 
-def require_numbers(exhausted: DataFrame, limit: int = 50) -> None:
-    """Raise naming each player and team left without a number."""
-    sample = exhausted.limit(limit).collect()
-    if sample:
-        total = exhausted.count()
-        names = "; ".join(f"{r['nombre']} ({r['equipo']})" for r in sample)
-        raise NumbersExhausted(f"no shirt number left for {total} player(s): {names}")
+def require_numbers(exhausted: DataFrame) -> None:
+    """Raise when players are left without a number; the error names the table of players and teams."""
+    path = work_folder(exhausted.sparkSession, "sin-dorsal")
+    exhausted.write.parquet(path)
+    total = exhausted.sparkSession.read.parquet(path).count()
+    if total:
+        raise NumbersExhausted(f"no shirt number left for {total} player(s), all listed in {path}")
 
 
 def pool_overflow_by_team(players: DataFrame, positions: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantel.schema import FEET, MAX_NUMBER, MIN_NUMBER
-from plantel.session import small_side
+from plantel.session import work_folder
 
 # Row rules: (rule name, column) in the order they are reported.
 ROW_RULES = [
@@ -32,9 +32,7 @@ REPEATED_NAME = ("nombre_repetido", "nombre")
 def with_known_position(players: DataFrame, positions: DataFrame) -> DataFrame:
     """Add boolean ``_pos_ok``: the position is exactly one of the listed ones."""
     known = positions.select(F.col("posicion").alias("_known_pos")).distinct()
-    joined = players.join(
-        small_side(known), players["posicion"] == F.col("_known_pos"), "left"
-    )
+    joined = players.join(known, players["posicion"] == F.col("_known_pos"), "left")
     return joined.withColumn("_pos_ok", F.col("_known_pos").isNotNull()).drop("_known_pos")
 
 
@@ -109,13 +107,13 @@ class InvalidRoster(Exception):
     """A delivery breaks at least one rule."""
 
 
-def require_valid(found: DataFrame, limit: int = 50) -> None:
-    """Raise listing the violations when ``found`` has any rows."""
-    sample = found.limit(limit).collect()
-    if sample:
-        total = found.count()
-        shown = "; ".join(", ".join(f"{k}={v}" for k, v in r.asDict().items()) for r in sample)
-        raise InvalidRoster(f"{total} violation(s): {shown}")
+def require_valid(found: DataFrame) -> None:
+    """Raise when ``found`` has any rows; the error names the table that lists them all."""
+    path = work_folder(found.sparkSession, "incumplimientos")
+    found.write.parquet(path)
+    total = found.sparkSession.read.parquet(path).count()
+    if total:
+        raise InvalidRoster(f"{total} violation(s), all listed in {path}")
 
 
 def quarantine_players(players: DataFrame, positions: DataFrame) -> DataFrame:
@@ -129,14 +127,11 @@ def quarantine_players(players: DataFrame, positions: DataFrame) -> DataFrame:
 
 def split_quarantine(players: DataFrame, positions: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write valid rows to ``clean_path`` and the others, with reasons, to ``quarantine_path``."""
-    q = quarantine_players(players, positions)
-    joined = players.join(q, "seq")
-    joined = joined.persist()
-    try:
-        joined.filter("valido").drop("valido", "motivos").write.mode("overwrite").parquet(clean_path)
-        joined.filter(~F.col("valido")).drop("valido").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        joined.unpersist()
+    v = violations(players, positions)
+    reasons = F.array_sort(F.array_distinct(F.transform("_broken", lambda b: b["regla"])))
+    valid = F.size("_broken") == 0
+    v.filter(valid).select(*players.columns).write.mode("overwrite").parquet(clean_path)
+    v.filter(~valid).select(*players.columns, reasons.alias("motivos")).write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_quarantine(spark, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -366,7 +361,7 @@ def late_batches(players: DataFrame, block: int = 1024) -> DataFrame:
     blocks = lotes.groupBy("_blk").agg(F.min("llegada").alias("_bmin"))
     later_blocks = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_min_after", F.min("_bmin").over(later_blocks))
-    lotes = lotes.join(F.broadcast(blocks.select("_blk", "_min_after")), "_blk")
+    lotes = lotes.join(blocks.select("_blk", "_min_after"), "_blk")
     late = lotes.filter(F.least("_min_in", "_min_after") < F.col("llegada")).select(
         "lote", "llegada", "_blk"
     )

@@ -33,12 +33,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantel.operators.numbering import number_rows, position_preferences
-from plantel.operators.quality import violations, with_repeat_flag
+from plantel.operators.quality import RECORD_FIELDS, violations, with_repeat_flag
 from plantel.schema import FALLBACK_COUNT, FALLBACK_FIRST, MAX_NUMBER
 from plantel.session import work_folder
 
 ACCEPTED, UNDECIDED, REJECTED = 1, 0, -1
-MAX_WAVES = 10_000
+
+# What a stored roster holds: the whole player record with its number.
+STORED_FIELDS = ["seq", *RECORD_FIELDS, "lote", "dorsal"]
 
 
 @dataclass
@@ -108,8 +110,9 @@ def _number_bounds(
     own_pool = Window.partitionBy(*pool_key, unit).orderBy(F.col(row_order))
     cand = und.withColumn("_own", F.row_number().over(own_pool)).filter(F.col("_own") <= MAX_NUMBER)
     cand = cand.join(pool_accs, pool_key, "left").join(ovf_accs, "equipo", "left")
-    acc_before = F.coalesce(F.size(F.filter("_pool_accs", lambda u: u < F.col("_uord"))), F.lit(0))
-    acc_ovf_before = F.coalesce(F.size(F.filter("_ovf_accs", lambda u: u < F.col("_uord"))), F.lit(0))
+    earlier = lambda held: F.when(F.col(held).isNull(), 0).otherwise(F.size(F.filter(held, lambda u: u < F.col("_uord"))))
+    acc_before = earlier("_pool_accs")
+    acc_ovf_before = earlier("_ovf_accs")
     cand = cand.withColumn("_ovf_lo", (acc_before + F.col("_own") - 1) >= F.col("_fpref"))
     own_team_before = Window.partitionBy("equipo", unit).orderBy(F.col(row_order)).rowsBetween(
         Window.unboundedPreceding, -1
@@ -251,8 +254,6 @@ def register_units(
         if first is None:
             break
         wave += 1
-        if wave > MAX_WAVES:
-            raise RuntimeError("registration did not settle")
         live = prepared.join(status.filter(F.col("estado") >= 0).select(unit, "estado"), unit).withColumn(
             "_acc", F.col("estado") == ACCEPTED
         ).persist()
@@ -313,19 +314,23 @@ def register_batches(
     return reg
 
 
+def stored_rows(players: DataFrame, reg: Registration) -> DataFrame:
+    """The whole records of the registered players with their numbers."""
+    return players.join(reg.roster.select("seq", "dorsal"), "seq").select(*STORED_FIELDS)
+
+
 def register_players(spark: SparkSession, players: DataFrame, positions: DataFrame, out_path: str | None = None) -> DataFrame:
     """Register all batches from an empty roster; store and return the roster.
 
-    Writes ``roster`` (seq, nombre, equipo, lote, dorsal) and ``rechazos``
+    Writes ``roster`` (the whole player records with lote and dorsal) and ``rechazos``
     (rejected lote with every reason) below ``out_path`` (default: a fresh
     folder under the checkpoint root).
     """
     reg = register_batches(spark, players, positions)
     out = out_path or work_folder(spark, "plantilla")
-    roster = reg.roster.select("seq", "nombre", "equipo", "lote", "dorsal")
-    roster.write.mode("overwrite").parquet(f"{out}/roster")
+    stored_rows(players, reg).write.mode("overwrite").parquet(f"{out}/roster")
     reg.rejections.write.mode("overwrite").parquet(f"{out}/rechazos")
-    return spark.read.parquet(f"{out}/roster")
+    return spark.read.parquet(f"{out}/roster").select("seq", "nombre", "equipo", "lote", "dorsal")
 
 
 # Appending to a stored roster ---------------------------------------------------
@@ -367,7 +372,7 @@ def append_batches(
     """
     roster = stored_roster(spark, f"{out_path}/roster", before=batch_id)
     reg = register_batches(spark, players, positions, batch_order=batch_order, roster=roster)
-    reg.roster.select("seq", "nombre", "equipo", "lote", "dorsal").write.mode("overwrite").parquet(
+    stored_rows(players, reg).write.mode("overwrite").parquet(
         f"{out_path}/roster/batch={batch_id}"
     )
     reg.rejections.write.mode("overwrite").parquet(f"{out_path}/rechazos/batch={batch_id}")

@@ -1,4 +1,4 @@
-"""Session helpers: a configured session, work folders and bounded broadcasts."""
+"""Session helpers: a configured session and work folders."""
 
 from __future__ import annotations
 
@@ -6,18 +6,17 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
 
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session with adaptive execution, UTC time and no web UI.
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+    ``shuffle_partitions`` is for small local runs; a cluster's own setting
+    stands when it is not given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName("plantel")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -25,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -52,17 +53,6 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/plantel/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``limit`` rows.
-
-    The check runs a bounded count (it stops reading after ``limit + 1``
-    rows); larger sides are returned unchanged so the planner shuffles them.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder below the checkpoint root and read it back.
 
