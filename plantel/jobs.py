@@ -14,6 +14,7 @@ from plantel.operators import numbering as N
 from plantel.operators import quality as Q
 from plantel.operators import report as R
 from plantel.operators import stats as S
+from plantel.plans import chosen_numbers as C
 from plantel.plans import delivery_load as L
 from plantel.plans import registration as G
 from plantel.schema import DEFAULT_CUTOFF
@@ -22,9 +23,11 @@ from plantel.sources import export as X
 from plantel.sources.tables import read_csv_lines, read_numbers, read_players, read_positions
 from plantel.session import cut_lineage, work_folder
 
-# Monthly cutoffs of the multi-cutoff team report, and the as-of moment.
+# Monthly cutoffs of the multi-cutoff team report, the
+# day-first cutoff of the report on registered players, and the as-of moment.
 CUTOFF_FIRST = "2019-07-01"
 CUTOFF_LAST = "2024-06-01"
+REGISTRATION_CUTOFF = "22/07/2022"
 AS_OF_MOMENT = "2022-07-22 00:00:00+00:00"
 
 
@@ -237,13 +240,34 @@ def distinct_players_by_previous_team(spark: SparkSession, folder: str) -> DataF
 
 
 def register_players(spark: SparkSession, folder: str) -> DataFrame:
-    return G.register_players(spark, _p(spark, folder), _pos(spark, folder))
+    roster = G.register_players(spark, _p(spark, folder), _pos(spark, folder))
+    return roster.select("seq", "nombre", "equipo", "lote", "dorsal")
+
+
+def register_and_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the batches and print the signing report over the stored roster."""
+    return G.register_and_report(spark, _p(spark, folder), _pos(spark, folder), REGISTRATION_CUTOFF)
+
+
+def roster_number_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Shirt numbers held in each team after each accepted batch."""
+    return G.roster_number_history(G.register_players(spark, _p(spark, folder), _pos(spark, folder)))
+
+
+def store_chosen_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every proposed number with the reason it was refused, or NULL when it was stored."""
+    return C.store_chosen_numbers(spark, _n(spark, folder), _p(spark, folder), _pos(spark, folder))
+
+
+def migrate_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The squad list with the held numbers that can stand and new ones for everyone else."""
+    return C.migrate_roster(spark, _p(spark, folder), _n(spark, folder), _pos(spark, folder))
 
 
 def registration_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reason each rejected batch was turned away: (lote, motivo, detalle)."""
+    """Every reason each rejected batch was turned away: (lote, seq, motivo)."""
     reg = G.register_batches(spark, _p(spark, folder), _pos(spark, folder))
-    return reg.rejections.select("lote", "motivo", "detalle")
+    return reg.rejections
 
 
 # Delivery files ----------------------------------------------------------------------
@@ -282,9 +306,9 @@ def load_players_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_load_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reason each rejected delivery file was turned away: (archivo, motivo, detalle)."""
+    """Every reason each rejected delivery file was turned away: (archivo, linea, motivo)."""
     reg = L.load_files(spark, _lines(spark, folder), _pos(spark, folder))
-    return reg.rejections.select("archivo", "motivo", "detalle")
+    return reg.rejections
 
 
 def csv_load_and_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ aggregation happens before every shuffle and streaming state stays small.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,10 @@ from plantel.schema import DEFAULT_CUTOFF, PREFERRED_LAST
 
 
 def _cutoff(day) -> Column:
-    return F.lit(day).cast("date") if isinstance(day, str) else F.lit(day)
+    """A date, or its text: ``2022-07-22`` or day-first ``22/07/2022``."""
+    if isinstance(day, str):
+        day = dt.datetime.strptime(day, "%d/%m/%Y" if "/" in day else "%Y-%m-%d").date()
+    return F.lit(day)
 
 
 def signed_since(players: DataFrame, day=DEFAULT_CUTOFF) -> DataFrame:

@@ -19,9 +19,13 @@ Name clashes and number exhaustion only grow with the roster, so
 * anything else waits for the next wave.
 
 The earliest undecided unit is always decided (both bounds coincide for
-it), and in practice a handful of waves settles every unit.  Each wave is a
-few grouped aggregates and windows over the live rows; the unit verdicts are
-written to the checkpoint folder between waves to cut the lineage.
+it), so the waves end.  The rows are prepared once.  A wave reads only the
+rows still in dispute: names that several live units carry and teams with
+more live rows than free numbers, as far as an undecided unit is among them.
+A dispute never reopens, because the live units only become fewer.
+
+Once every verdict is known, the rejected units are compared with the roster
+that stood before each of them, so that every reason is listed with its row.
 """
 
 from __future__ import annotations
@@ -29,19 +33,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantel.operators.numbering import number_rows, position_preferences
 from plantel.operators.quality import RECORD_FIELDS, violations, with_repeat_flag
+from plantel.operators.report import player_report, write_report
 from plantel.schema import FALLBACK_COUNT, FALLBACK_FIRST, MAX_NUMBER
-from plantel.session import work_folder
+from plantel.session import cut_lineage, work_folder
 
 ACCEPTED, UNDECIDED, REJECTED = 1, 0, -1
 
 # What a stored roster holds: the whole player record with its number.
 STORED_FIELDS = ["seq", *RECORD_FIELDS, "lote", "dorsal"]
 
+POOL = ["equipo", "preferidos"]
+
 
 @dataclass
 class Registration:
@@ -49,7 +56,7 @@ class Registration:
 
     roster: DataFrame  # accepted rows with their number
     verdicts: DataFrame  # one row per unit: unit, _uord, estado
-    rejections: DataFrame  # rejected unit, motivo, and the row key/detail
+    rejections: DataFrame  # every reason of every rejected unit: unit, row, motivo
     waves: int
 
 
@@ -74,117 +81,114 @@ def _free_counts(rows: DataFrame, held: DataFrame | None) -> DataFrame:
     ).drop("_h")
 
 
-def _number_bounds(
-    live: DataFrame, unit: str, row_order: str, cached: list
-) -> tuple[DataFrame, DataFrame]:
-    """Per undecided unit: ``_num_rej`` (no number even with the smallest
-    roster) and ``_num_risk`` (some row may lack a number with the largest);
-    and the rows or groups certainly left without a number, as reasons.
-
-    Only bounded sets are ranked.  A team never holds more than 99 accepted
-    rows, so the accepted rows of a team travel as one small array.  Of the
-    undecided rows, only the first 99 of each (team, pool, unit) can still
-    matter for the smallest roster, and only the first 99 live rows of each
-    (team, pool) for the largest; ``row_number() <= 99`` is applied per
-    partition before the shuffle, so a team or unit holding a large share of
-    the rows does not land whole in one task.  Rows past those limits are
-    settled by counts alone.
+def _in_dispute(rows: DataFrame, live: DataFrame, unit: str, group: str, crowded: Column) -> DataFrame:
+    """Rows of live units whose ``group`` is ``crowded`` and holds an undecided row, with ``_acc``."""
+    rows = rows.join(live, unit)
+    groups = rows.groupBy(group).agg(crowded.alias("_crowded"), F.bool_or(~F.col("_acc")).alias("_open"))
+    return rows.join(groups.filter("_crowded AND _open").select(group), group, "left_semi")
+
+
+def _without_number(rows: DataFrame, accepted: DataFrame, unit: str, row_order: str) -> DataFrame:
+    """The first 99 rows of each (team, pool, unit) with ``_lacking``: no number is left for the row.
+
+    Each unit is numbered on its own around the ``accepted`` rows of earlier
+    units.  Rows past the first 99 never get a number.  The limit is applied
+    per partition before the shuffle, so a team or unit holding a large share
+    of the rows does not land whole in one task.  A team never holds more than
+    99 accepted rows, so their places in the order travel as one small array.
     """
-    spark = live.sparkSession
-    order = [F.col("_uord"), F.col(row_order)]
-    teamed = live.filter(F.col("equipo").isNotNull())
-    pool_key = ["equipo", "preferidos"]
-    und = teamed.filter(~F.col("_acc"))
-
-    # Accepted rows, numbered among themselves (at most 99 per team).
-    acc = teamed.filter(F.col("_acc")).withColumn(
-        "_arank", F.row_number().over(Window.partitionBy(*pool_key).orderBy(*order))
+    ranked = accepted.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*POOL).orderBy("_uord", row_order))
     )
-    # Arrival keys of accepted rows per pool, and of accepted overflow rows per team.
-    pool_accs = acc.groupBy(*pool_key).agg(F.collect_list("_uord").alias("_pool_accs"))
-    ovf_accs = acc.filter(F.col("_arank") > F.col("_fpref")).groupBy("equipo").agg(
-        F.collect_list("_uord").alias("_ovf_accs")
+    in_pool = ranked.groupBy(*POOL).agg(F.collect_list("_uord").alias("_in_pool"))
+    overflowed = ranked.filter(F.col("_rank") > F.col("_fpref")).groupBy("equipo").agg(
+        F.collect_list("_uord").alias("_overflowed")
     )
 
-    # Smallest roster: accepted rows before the unit, plus the unit's own rows.
-    own_pool = Window.partitionBy(*pool_key, unit).orderBy(F.col(row_order))
-    cand = und.withColumn("_own", F.row_number().over(own_pool)).filter(F.col("_own") <= MAX_NUMBER)
-    cand = cand.join(pool_accs, pool_key, "left").join(ovf_accs, "equipo", "left")
-    earlier = lambda held: F.when(F.col(held).isNull(), 0).otherwise(F.size(F.filter(held, lambda u: u < F.col("_uord"))))
-    acc_before = earlier("_pool_accs")
-    acc_ovf_before = earlier("_ovf_accs")
-    cand = cand.withColumn("_ovf_lo", (acc_before + F.col("_own") - 1) >= F.col("_fpref"))
-    own_team_before = Window.partitionBy("equipo", unit).orderBy(F.col(row_order)).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    own_ovf = F.coalesce(F.sum(F.col("_ovf_lo").cast("int")).over(own_team_before), F.lit(0))
-    cand = cand.withColumn("_null_lo", F.col("_ovf_lo") & ((acc_ovf_before + own_ovf) >= F.col("_ffb")))
-    cand = cand.select(unit, "nombre", "equipo", "_null_lo").persist()
-    cached.append(cand)
-
-    # Largest roster: the first 99 live rows of each pool.
-    live_pool = Window.partitionBy(*pool_key).orderBy(*order)
-    hi = teamed.withColumn("_lrank", F.row_number().over(live_pool)).filter(F.col("_lrank") <= MAX_NUMBER)
-    hi = hi.withColumn("_ovf_hi", (F.col("_lrank") - 1) >= F.col("_fpref"))
-    team_before = Window.partitionBy("equipo").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    hi_ovf = F.coalesce(F.sum(F.col("_ovf_hi").cast("int")).over(team_before), F.lit(0))
-    hi = hi.withColumn("_null_hi", F.col("_ovf_hi") & (hi_ovf >= F.col("_ffb"))).filter(~F.col("_acc"))
-    hi = hi.select(unit, *pool_key, "_null_hi").persist()
-    cached.append(hi)
-
-    # Units with rows past the limits: by counts per (team, pool, unit).
-    und_counts = und.groupBy(unit, *pool_key).agg(F.count(F.lit(1)).alias("_n"))
-    hi_counts = hi.groupBy(unit, *pool_key).agg(F.count(F.lit(1)).alias("_nh"))
-    past = und_counts.join(hi_counts, [unit, *pool_key], "left").select(
-        unit, "equipo",
-        (F.col("_n") > MAX_NUMBER).alias("_past_own"),
-        (F.col("_n") > F.coalesce(F.col("_nh"), F.lit(0))).alias("_past_live"),
-    ).persist()
-    cached.append(past)
-
-    # Rows and groups that certainly find no number, kept as rejection reasons.
-    reasons = cand.filter("_null_lo").select(
-        unit, F.lit("sin_dorsal").alias("motivo"), F.concat_ws(" / ", "nombre", "equipo").alias("detalle")
-    ).unionByName(
-        past.filter("_past_own").select(
-            unit, F.lit("sin_dorsal").alias("motivo"), F.concat(F.lit("equipo "), F.col("equipo")).alias("detalle")
-        )
-    )
+    def earlier(places: str) -> Column:
+        before = F.size(F.filter(places, lambda place: place < F.col("_uord")))
+        return F.when(F.col(places).isNull(), 0).otherwise(before)
 
-    lo = cand.groupBy(unit).agg(F.max(F.col("_null_lo").cast("int")).alias("_num_rej"))
-    hi_units = hi.groupBy(unit).agg(F.max(F.col("_null_hi").cast("int")).alias("_risk_hi"))
-    past_units = past.groupBy(unit).agg(
-        F.max(F.col("_past_own").cast("int")).alias("_rej_past"),
-        F.max(F.col("_past_live").cast("int")).alias("_risk_past"),
-    )
-    out = past_units.join(lo, unit, "left").join(hi_units, unit, "left").fillna(0)
-    verdicts = out.select(
-        unit,
-        F.greatest("_num_rej", "_rej_past").alias("_num_rej"),
-        F.greatest("_risk_hi", "_risk_past").alias("_num_risk"),
+    own_pool = Window.partitionBy(*POOL, unit).orderBy(row_order)
+    own_team_before = Window.partitionBy("equipo", unit).orderBy(row_order).rowsBetween(Window.unboundedPreceding, -1)
+    first = rows.withColumn("_own", F.row_number().over(own_pool)).filter(F.col("_own") <= MAX_NUMBER)
+    first = first.join(in_pool, POOL, "left").join(overflowed, "equipo", "left")
+    first = first.withColumn("_over", earlier("_in_pool") + F.col("_own") > F.col("_fpref"))
+    own_over = F.coalesce(F.sum(F.col("_over").cast("int")).over(own_team_before), F.lit(0))
+    return first.withColumn("_lacking", F.col("_over") & (earlier("_overflowed") + own_over >= F.col("_ffb")))
+
+
+def _number_flags(teamed: DataFrame, unit: str, row_order: str) -> DataFrame:
+    """Per undecided unit: ``_num_rej`` (a row lacks a number even with the smallest
+    roster) and ``_num_risk`` (one may lack it with the largest).
+
+    For the largest roster, too, only the first 99 live rows of each pool are
+    ranked; rows past them are at risk and show in the counts.
+    """
+    undecided = teamed.filter(~F.col("_acc"))
+    lacking = _without_number(undecided, teamed.filter("_acc"), unit, row_order)
+    smallest = lacking.groupBy(unit).agg(F.bool_or("_lacking").alias("_lacking"))
+
+    live_pool = Window.partitionBy(*POOL).orderBy("_uord", row_order)
+    team_before = Window.partitionBy("equipo").orderBy("_uord", row_order).rowsBetween(Window.unboundedPreceding, -1)
+    first = teamed.withColumn("_rank", F.row_number().over(live_pool)).filter(F.col("_rank") <= MAX_NUMBER)
+    first = first.withColumn("_over", F.col("_rank") > F.col("_fpref"))
+    over = F.coalesce(F.sum(F.col("_over").cast("int")).over(team_before), F.lit(0))
+    first = first.withColumn("_risk", F.col("_over") & (over >= F.col("_ffb"))).filter(~F.col("_acc"))
+    ranked = first.groupBy(unit, *POOL).agg(F.count("*").alias("_ranked"), F.bool_or("_risk").alias("_risk"))
+    pools = undecided.groupBy(unit, *POOL).agg(F.count("*").alias("_rows")).join(ranked, [unit, *POOL], "left")
+    largest = pools.groupBy(unit).agg(
+        F.bool_or(F.col("_rows") > MAX_NUMBER).alias("_too_many"),
+        F.bool_or(F.coalesce("_risk", F.lit(True)) | (F.col("_rows") > F.col("_ranked"))).alias("_num_risk"),
     )
-    return verdicts, reasons
+    return largest.join(smallest, unit).select(unit, (F.col("_too_many") | F.col("_lacking")).alias("_num_rej"), "_num_risk")
 
 
-def _name_bounds(live: DataFrame, unit: str, base: str, wave: int, number_reasons: DataFrame) -> DataFrame:
+def _name_flags(named: DataFrame, unit: str) -> DataFrame:
     """Per undecided unit: name taken by an accepted earlier unit / by a live earlier unit."""
-    named = live.filter(F.col("nombre").isNotNull())
     per_name = named.groupBy("nombre").agg(
-        F.min(F.when(F.col("_acc"), F.col("_uord"))).alias("_m_acc"),
-        F.min("_uord").alias("_m_live"),
+        F.min(F.when(F.col("_acc"), F.col("_uord"))).alias("_first_acc"), F.min("_uord").alias("_first_live")
     )
-    rows = named.filter(~F.col("_acc")).select(unit, "_uord", "nombre").join(per_name, "nombre")
-    clashes = rows.filter(F.col("_m_acc") < F.col("_uord")).select(
-        unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")
-    )
-    # The per-wave reasons: name clashes plus the rows left without a number.
-    clashes.unionByName(number_reasons).write.mode("overwrite").parquet(f"{base}/motivos-{wave}")
+    rows = named.filter(~F.col("_acc")).join(per_name, "nombre")
     return rows.groupBy(unit).agg(
-        F.max((F.col("_m_acc") < F.col("_uord")).cast("int")).alias("_name_rej"),
-        F.max((F.col("_m_live") < F.col("_uord")).cast("int")).alias("_name_risk"),
+        F.bool_or(F.coalesce(F.col("_first_acc") < F.col("_uord"), F.lit(False))).alias("_name_rej"),
+        F.bool_or(F.col("_first_live") < F.col("_uord")).alias("_name_risk"),
     )
 
 
+def _decide(prepared: DataFrame, status: DataFrame, unit: str, row_order: str, job: str) -> tuple[DataFrame, int]:
+    """The final verdict of every unit, and the waves it took."""
+    spark = prepared.sparkSession
+    named = prepared.filter("nombre IS NOT NULL").select(unit, "_uord", "nombre")
+    teamed = prepared.filter("equipo IS NOT NULL").select(unit, "_uord", row_order, *POOL, "_fpref", "_ffb")
+    flags = ["_name_rej", "_name_risk", "_num_rej", "_num_risk"]
+    waves = 0
+    while True:
+        # The earliest open unit has every earlier unit decided, so its
+        # smallest roster is exact and no risk remains beyond the bounds.
+        first = status.filter(F.col("estado") == UNDECIDED).orderBy("_uord").select(unit).first()
+        if first is None:
+            return status, waves
+        waves += 1
+        live = status.filter(F.col("estado") != REJECTED).select(unit, (F.col("estado") == ACCEPTED).alias("_acc"))
+        named = cut_lineage(
+            _in_dispute(named.drop("_acc"), live, unit, "nombre", F.min(unit) != F.max(unit)), spark, f"{job}-nombres"
+        )
+        teamed = cut_lineage(
+            _in_dispute(teamed.drop("_acc"), live, unit, "equipo", F.count("*") > F.min("_ffb")), spark, f"{job}-equipos"
+        )
+        found = status.join(_name_flags(named, unit), unit, "left").join(
+            _number_flags(teamed, unit, row_order), unit, "left"
+        ).fillna(False, subset=flags)
+        state = (
+            F.when(F.col("estado") != UNDECIDED, F.col("estado"))
+            .when(F.col("_name_rej") | F.col("_num_rej"), REJECTED)
+            .when((F.col(unit) == F.lit(first[0])) | ~(F.col("_name_risk") | F.col("_num_risk")), ACCEPTED)
+            .otherwise(UNDECIDED)
+        )
+        status = cut_lineage(found.select(unit, "_uord", state.alias("estado")), spark, f"{job}-estado")
+
+
 def register_units(
     spark: SparkSession,
     rows: DataFrame,
@@ -192,7 +196,7 @@ def register_units(
     unit_order: Sequence[str],
     row_order: str,
     key: Sequence[str],
-    bad_units: DataFrame,
+    bad_rows: DataFrame,
     roster: Roster | None = None,
     job: str = "registro",
     carry: Sequence[str] = (),
@@ -201,101 +205,54 @@ def register_units(
 
     ``rows`` carries ``unit``, ``unit_order`` columns (equal within a unit),
     ``row_order``, the unique ``key``, ``nombre``, ``equipo`` and
-    ``preferidos``.  ``bad_units`` lists units already known to be rejected
-    (rule violations, broken lines), as ``(unit, motivo, detalle)``.
+    ``preferidos``.  ``bad_rows`` lists rows that make their unit fail whatever
+    the roster (rule violations, broken lines), as ``(unit, row_order, motivo)``.
     ``carry`` names further columns kept on the numbered roster rows.
     """
-    base = work_folder(spark, job)
     # Units compare by their ordering columns, packed in one struct.
     extra = [F.min(c).alias(c) for c in unit_order if c != unit]
     units = rows.groupBy(unit).agg(*extra) if extra else rows.select(unit).distinct()
     units = units.select(unit, F.struct(*[F.col(c) for c in unit_order]).alias("_uord"))
-
-    reasons = [bad_units.select(unit, "motivo", "detalle")]
-    # Names repeated inside a unit.
-    rep = with_repeat_flag(rows.select(unit, row_order, "nombre"), [unit, "nombre"], seq=row_order)
-    reasons.append(
-        rep.filter("_repeat").select(unit, F.lit("nombre_repetido").alias("motivo"), F.col("nombre").alias("detalle"))
+    held = roster.held if roster else None
+    kept = dict.fromkeys([unit, row_order, *key, "nombre", "equipo", "preferidos", *carry])
+    prepared = cut_lineage(_free_counts(rows.select(*kept), held).join(units, unit), spark, f"{job}-filas")
+
+    def reason(found: DataFrame, motivo: str) -> DataFrame:
+        return found.select(unit, row_order, F.lit(motivo).alias("motivo"))
+
+    repeated = with_repeat_flag(prepared.select(unit, row_order, "nombre"), [unit, "nombre"], seq=row_order)
+    early = bad_rows.select(unit, row_order, "motivo").unionByName(reason(repeated.filter("_repeat"), "nombre_repetido"))
+    if roster:
+        taken = prepared.join(roster.names.select("nombre"), "nombre", "left_semi")
+        early = early.unionByName(reason(taken, "nombre_en_plantilla"))
+    early = cut_lineage(early, spark, f"{job}-motivos")
+    failed = early.select(unit).distinct().withColumn("_failed", F.lit(True))
+    status = prepared.select(unit, "_uord").distinct().join(failed, unit, "left").select(
+        unit, "_uord", F.when(F.col("_failed"), REJECTED).otherwise(UNDECIDED).alias("estado")
     )
-    held = None
-    if roster is not None:
-        taken = rows.join(roster.names.select("nombre").distinct(), "nombre", "left_semi")
-        reasons.append(taken.select(unit, F.lit("nombre_en_plantilla").alias("motivo"), F.col("nombre").alias("detalle")))
-        held = roster.held
-    early = reasons[0]
-    for r in reasons[1:]:
-        early = early.unionByName(r)
-    early.write.mode("overwrite").parquet(f"{base}/motivos")
-    early = spark.read.parquet(f"{base}/motivos")
-    early_units = early.select(unit).distinct().withColumn("_early", F.lit(True))
-
-    status_path = f"{base}/estado-0"
-    units.join(early_units, unit, "left").select(
-        unit, "_uord", F.when(F.col("_early"), REJECTED).otherwise(UNDECIDED).alias("estado")
-    ).write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-
-    prepared = _free_counts(
-        rows.select(
-            unit, row_order, *[k for k in key if k not in (unit, row_order)], "nombre", "equipo", "preferidos",
-            *[c for c in carry if c not in (unit, row_order, "nombre", "equipo", *key)],
-        ),
-        held,
+    status, waves = _decide(prepared, cut_lineage(status, spark, f"{job}-estado"), unit, row_order, job)
+
+    accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED), unit, "left_semi")
+    rejected = prepared.join(status.filter(F.col("estado") == REJECTED), unit, "left_semi")
+    clashing = rejected.join(accepted.select("nombre", F.col("_uord").alias("_taken")), "nombre").filter("_taken < _uord")
+    teamed = rejected.filter("equipo IS NOT NULL")
+    judged = _without_number(teamed, accepted.filter("equipo IS NOT NULL"), unit, row_order)
+    numberless = teamed.join(judged.filter("NOT _lacking").select(*key), list(key), "left_anti")
+    return Registration(
+        roster=number_rows(accepted, list(key), ["_uord", row_order], held=held),
+        verdicts=status,
+        rejections=early.unionByName(reason(clashing, "nombre_en_plantilla")).unionByName(reason(numberless, "sin_dorsal")),
+        waves=waves,
     )
-    prepared_path = f"{base}/filas"
-    prepared.join(units, unit).write.mode("overwrite").parquet(prepared_path)
-    prepared = spark.read.parquet(prepared_path)
-
-    wave = 0
-    while True:
-        # The earliest open unit has every earlier unit decided, so its
-        # smallest roster is exact and no risk remains beyond the bounds.
-        first = status.filter(F.col("estado") == UNDECIDED).orderBy("_uord").select(unit).first()
-        if first is None:
-            break
-        wave += 1
-        live = prepared.join(status.filter(F.col("estado") >= 0).select(unit, "estado"), unit).withColumn(
-            "_acc", F.col("estado") == ACCEPTED
-        ).persist()
-        cached = [live]
-        nb, number_reasons = _number_bounds(live, unit, row_order, cached)
-        nm = _name_bounds(live, unit, base, wave, number_reasons)
-        decided = status.join(nb, unit, "left").join(nm, unit, "left").fillna(
-            0, subset=["_num_rej", "_num_risk", "_name_rej", "_name_risk"]
-        )
-        exact = F.col(unit) == F.lit(first[0])
-        new_state = (
-            F.when(F.col("estado") != UNDECIDED, F.col("estado"))
-            .when((F.col("_name_rej") == 1) | (F.col("_num_rej") == 1), REJECTED)
-            .when((F.col("_name_risk") == 0) & ((F.col("_num_risk") == 0) | exact), ACCEPTED)
-            .otherwise(UNDECIDED)
-        )
-        path = f"{base}/estado-{wave}"
-        decided.select(unit, "_uord", new_state.alias("estado")).write.mode("overwrite").parquet(path)
-        status = spark.read.parquet(path)
-        for df in cached:
-            df.unpersist()
-
-    accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED).select(unit), unit, "left_semi")
-    numbered = number_rows(accepted, list(key), ["_uord", row_order], held=held)
-    rejections = early
-    rejected = status.filter(F.col("estado") == REJECTED).select(unit)
-    for w in range(1, wave + 1):
-        found = spark.read.parquet(f"{base}/motivos-{w}")
-        rejections = rejections.unionByName(found.join(rejected, unit, "left_semi"))
-    return Registration(roster=numbered, verdicts=status, rejections=rejections, waves=wave)
 
 
 # Player batches -------------------------------------------------------------
 
 
-def rule_reasons(players: DataFrame, positions: DataFrame, unit: str) -> DataFrame:
-    """(unit, motivo, detalle) for every record rule broken, repeats aside."""
-    v = violations(players, positions, repeat_keys=None)
-    return v.select(unit, "seq", F.explode("_broken").alias("b")).select(
-        unit, F.col("b.regla").alias("motivo"),
-        F.concat(F.lit("seq "), F.col("seq").cast("string"), F.lit(": "), F.col("b.columna")).alias("detalle"),
-    )
+def rule_reasons(players: DataFrame, positions: DataFrame) -> DataFrame:
+    """(lote, seq, motivo) for every record rule broken, repeats aside."""
+    broken = violations(players, positions, repeat_keys=None)
+    return broken.select("lote", "seq", F.explode("_broken.regla").alias("motivo"))
 
 
 def register_batches(
@@ -306,31 +263,51 @@ def register_batches(
     roster: Roster | None = None,
 ) -> Registration:
     """Register delivery batches in ``batch_order`` (ascending ``lote`` by default)."""
-    rows = position_preferences(players, positions)
-    reg = register_units(
-        spark, rows, "lote", list(batch_order), "seq", ["seq"],
-        bad_units=rule_reasons(players, positions, "lote"), roster=roster, job="registro-lotes",
+    return register_units(
+        spark, position_preferences(players, positions), "lote", list(batch_order), "seq", ["seq"],
+        bad_rows=rule_reasons(players, positions), roster=roster, job="registro-lotes", carry=RECORD_FIELDS,
     )
-    return reg
-
-
-def stored_rows(players: DataFrame, reg: Registration) -> DataFrame:
-    """The whole records of the registered players with their numbers."""
-    return players.join(reg.roster.select("seq", "dorsal"), "seq").select(*STORED_FIELDS)
 
 
 def register_players(spark: SparkSession, players: DataFrame, positions: DataFrame, out_path: str | None = None) -> DataFrame:
     """Register all batches from an empty roster; store and return the roster.
 
     Writes ``roster`` (the whole player records with lote and dorsal) and ``rechazos``
-    (rejected lote with every reason) below ``out_path`` (default: a fresh
-    folder under the checkpoint root).
+    (every reason of every rejected lote, with its row) below ``out_path``
+    (default: a fresh folder under the checkpoint root).
     """
     reg = register_batches(spark, players, positions)
     out = out_path or work_folder(spark, "plantilla")
-    stored_rows(players, reg).write.mode("overwrite").parquet(f"{out}/roster")
+    reg.roster.select(*STORED_FIELDS).write.mode("overwrite").parquet(f"{out}/roster")
     reg.rejections.write.mode("overwrite").parquet(f"{out}/rechazos")
-    return spark.read.parquet(f"{out}/roster").select("seq", "nombre", "equipo", "lote", "dorsal")
+    return spark.read.parquet(f"{out}/roster")
+
+
+def register_and_report(
+    spark: SparkSession, players: DataFrame, positions: DataFrame, day: str, out_path: str | None = None
+) -> DataFrame:
+    """Register all batches into an empty roster, then report on that roster.
+
+    Stores the roster, the rejections and the report text below ``out_path``.
+    """
+    out = out_path or work_folder(spark, "plantilla-informe")
+    roster = register_players(spark, players, positions, out)
+    report = player_report(roster, roster.select(F.col("nombre").alias("jugador"), "dorsal"), day)
+    write_report(report, f"{out}/informe")
+    return report
+
+
+def roster_number_history(roster: DataFrame) -> DataFrame:
+    """Per stored batch and team: the numbers it brought (``nuevos``) and all held since (``dorsales``).
+
+    A team holds at most 99 numbers, so the lists and the window over a
+    team's batches stay small.
+    """
+    new = roster.filter("equipo IS NOT NULL").groupBy("lote", "equipo").agg(
+        F.array_sort(F.collect_list("dorsal")).alias("nuevos")
+    )
+    so_far = Window.partitionBy("equipo").orderBy("lote")
+    return new.withColumn("dorsales", F.array_sort(F.flatten(F.collect_list("nuevos").over(so_far))))
 
 
 # Appending to a stored roster ---------------------------------------------------
@@ -372,8 +349,6 @@ def append_batches(
     """
     roster = stored_roster(spark, f"{out_path}/roster", before=batch_id)
     reg = register_batches(spark, players, positions, batch_order=batch_order, roster=roster)
-    stored_rows(players, reg).write.mode("overwrite").parquet(
-        f"{out_path}/roster/batch={batch_id}"
-    )
+    reg.roster.select(*STORED_FIELDS).write.mode("overwrite").parquet(f"{out_path}/roster/batch={batch_id}")
     reg.rejections.write.mode("overwrite").parquet(f"{out_path}/rechazos/batch={batch_id}")
     return reg

@@ -121,29 +121,66 @@ def register(units, prefs_of, positions):
     """Sequential all-or-nothing registration.
 
     ``units``: ordered list of (unit, rows); each row is a dict with the
-    record fields and ``key``.  Returns {key: number} of accepted rows.
+    record fields and ``key``, or only ``key`` and ``motivos`` when it can't be
+    read.  Returns {key: number} of accepted rows and the sorted
+    (unit, key, reason) of rejected ones.
     """
-    names, held, out = set(), {}, {}
-    for _, rows in units:
-        ok, seen, trial, nums = True, set(), {k: set(v) for k, v in held.items()}, {}
+    names, held, out, reasons = set(), {}, {}, []
+    for unit, rows in units:
+        found, seen, trial, nums = [], set(), {k: set(v) for k, v in held.items()}, {}
         for r in rows:
-            if r.get("bad") or record_broken(r, positions) or r["nombre"] in names or r["nombre"] in seen:
-                ok = False
-                break
-            seen.add(r["nombre"])
-            prefs = prefs_of(r["posicion"])
-            if r["equipo"] is None:
-                nums[r["key"]] = prefs[0] if prefs else 13
-                continue
-            h = trial.setdefault(r["equipo"], set())
-            d = take_number(prefs, h)
-            if d is None:
-                ok = False
-                break
-            h.add(d)
-            nums[r["key"]] = d
-        if ok:
+            why = list(r.get("motivos", []))
+            if "nombre" in r:
+                why += record_broken(r, positions)
+                if r["nombre"] is not None:
+                    why += ["nombre_repetido"] * (r["nombre"] in seen) + ["nombre_en_plantilla"] * (r["nombre"] in names)
+                    seen.add(r["nombre"])
+                prefs = prefs_of(r["posicion"])
+                if r["equipo"] is None:
+                    nums[r["key"]] = prefs[0] if prefs else 13
+                else:
+                    h = trial.setdefault(r["equipo"], set())
+                    nums[r["key"]] = take_number(prefs, h)
+                    if nums[r["key"]] is None:
+                        why.append("sin_dorsal")
+                    else:
+                        h.add(nums[r["key"]])
+            found += [(unit, r["key"], reason) for reason in why]
+        if found:
+            reasons += found
+        else:
             names |= seen
             held = trial
             out.update(nums)
-    return out
+    return out, sorted(reasons)
+
+
+def settle_numbers(proposals, players):
+    """Chosen numbers one at a time: sorted (jugador, dorsal, reason or None), and {seq: number} stored.
+
+    ``players``: {nombre: (seq, equipo)}; ``proposals``: (jugador, dorsal) rows.
+    """
+    def turn(p):
+        seq = players[p[0]][0] if p[0] in players else -1
+        return seq, -1 if p[1] is None else p[1]
+
+    team_holds, holds, out = {}, {}, []
+    for name, number in sorted(proposals, key=turn):
+        seq, team = players.get(name, (None, None))
+        if team is not None and team_holds.get((team, number), seq) != seq:
+            why = "dorsal_compartido"
+        elif number is None:
+            why = "dorsal_nulo"
+        elif not 1 <= number <= 99:
+            why = "dorsal_fuera_de_rango"
+        elif seq in holds:
+            why = "jugador_repetido"
+        elif seq is None:
+            why = "jugador_desconocido"
+        else:
+            why = None
+            holds[seq] = number
+            if team is not None:
+                team_holds[team, number] = seq
+        out.append((name, number, why))
+    return sorted(out, key=repr), holds

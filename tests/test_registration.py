@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from plantel import jobs
+from plantel.operators.report import player_report
+from plantel.plans.registration import _in_dispute, append_batches, register_batches
+from plantel.schema import PLAYER_SCHEMA, POSITION_SCHEMA
+from plantel.session import work_folder
+from plantel.sources.tables import read_players, read_positions
 from tests import models
 
 
@@ -41,9 +47,10 @@ def test_register_players_matches_sequential_model(spark, scale):
         for r in rows:
             r["key"] = r["seq"]
         units.append((lote, rows))
-    expected = models.register(units, prefs_of, valid)
+    expected, reasons = models.register(units, prefs_of, valid)
     got = {r.seq: r.dorsal for r in jobs.register_players(spark, folder).collect()}
     assert got == expected
+    assert sorted(map(tuple, jobs.registration_rejections(spark, folder).collect())) == reasons
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -59,20 +66,25 @@ def test_load_players_csv_matches_sequential_model(spark, scale):
         for a, linea, text in models.data_lines(by_file[archivo][["archivo", "linea", "texto"]].itertuples(index=False, name=None)):
             f = models.split_line(text)
             if f is None or len(f) != 9:
-                rows.append({"bad": True})
+                rows.append({"key": linea, "motivos": ["campos"]})
                 continue
             edad, e1 = models.parse_int(f[2])
             alt, e2 = models.parse_decimal(f[3], 3)
             val, e3 = models.parse_decimal(f[7], 15)
             fecha, e4 = models.parse_date(f[5])
             rows.append({
-                "key": (a, linea), "bad": e1 or e2 or e3 or e4, "nombre": f[0], "posicion": f[1], "edad": edad,
+                "key": linea, "nombre": f[0], "posicion": f[1], "edad": edad,
                 "altura": alt, "pie": f[4], "valor_mercado": val, "equipo": f[8],
+                "motivos": [c for c, e in [("edad", e1), ("altura", e2), ("valor_mercado", e3), ("fichado", e4)] if e],
             })
+        for r in rows:
+            r["key"] = (archivo, r["key"])
         units.append((archivo, rows))
-    expected = models.register(units, prefs_of, valid)
+    expected, reasons = models.register(units, prefs_of, valid)
     got = {(r.archivo, r.linea): r.dorsal for r in jobs.load_players_csv(spark, folder).collect()}
     assert got == expected
+    found = sorted(map(tuple, jobs.csv_load_rejections(spark, folder).collect()))
+    assert found == [(archivo, linea, motivo) for archivo, (_, linea), motivo in reasons]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -105,50 +117,80 @@ def test_assign_incremental_matches_sequential_model(spark, scale):
     assert got == expected
 
 
-def test_registration_with_skewed_team_and_exhaustion(spark):
-    """Made-up batches: one team gets more players than numbers; a late namesake clashes."""
-    import datetime as dt
-    from decimal import Decimal
-
-    from plantel.plans.registration import register_batches
-    from plantel.schema import PLAYER_SCHEMA
-
-    positions = spark.createDataFrame(
-        [("Portero", [1, 12]), ("Delantero", [9])], "posicion string, preferidos array<int>"
-    )
-    rows, seq = [], 0
-    for lote, count in [(1, 60), (2, 35), (3, 5), (4, 1)]:
-        for i in range(count):
-            seq += 1
-            rows.append((seq, f"P{lote}-{i}", "Portero" if i % 2 else "Delantero", 25, Decimal("1.80"), "derecho",
-                         dt.date(2022, 8, 1), None, Decimal("1.00"), "Grande", lote, dt.datetime(2022, 1, lote)))
-    rows.append((seq + 1, "P1-0", "Portero", 25, None, None, None, None, None, None, 5, dt.datetime(2022, 1, 5)))
-    players = spark.createDataFrame(rows, PLAYER_SCHEMA)
-    reg = register_batches(spark, players, positions)
-    verdicts = {r.lote: r.estado for r in reg.verdicts.collect()}
-    # Lote 1 uses 3 preferred and 57 fallback numbers; lote 2 would need 33 more of the 30 left.
-    valid = {"Portero", "Delantero"}
+def _made_up_players(spark, batches):
+    """Records from {lote: [(nombre, posicion, edad, equipo)]}, made up for the test."""
+    rows = []
+    for lote, people in batches.items():
+        for nombre, posicion, edad, equipo in people:
+            rows.append((len(rows) + 1, nombre, posicion, edad, None, None, None, None, None, equipo, lote, None))
+    return spark.createDataFrame(rows, PLAYER_SCHEMA)
 
+
+def _expected(players):
     def prefs_of(p):
         return {"portero": [1, 12], "delantero": [9]}.get(p.lower(), [])
 
-    units = []
-    for lote in sorted({r[10] for r in rows}):
-        units.append((lote, [dict(zip(["seq", "nombre", "posicion", "edad", "altura", "pie", "fichado", "equipo_anterior",
-                                       "valor_mercado", "equipo"], r[:10]), key=r[0]) for r in rows if r[10] == lote]))
-    expected = models.register(units, prefs_of, valid)
-    got = {r.seq: r.dorsal for r in reg.roster.collect()}
+    units = {}
+    for r in players.orderBy("seq").collect():
+        units.setdefault(r.lote, []).append(r.asDict() | {"key": r.seq})
+    return models.register(sorted(units.items()), prefs_of, {"Portero", "Delantero"})
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_every_reason_with_a_crowded_team(spark, ansi):
+    """One team gets more players than numbers, in one batch and over several."""
+    positions = spark.createDataFrame([("Portero", [1, 12]), ("Delantero", [9])], POSITION_SCHEMA)
+    crowd = {lote: [(f"P{lote}-{i}", "Portero" if i % 2 else "Delantero", 25, "Grande") for i in range(count)]
+             for lote, count in [(1, 60), (2, 35), (3, 5), (4, 1), (6, 230)]}
+    crowd[5] = [("P1-0", "Portero", 25, None), ("Nueva", "Portero", 0, None), ("Nueva", "Portero", 30, None)]
+    players = _made_up_players(spark, crowd)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        reg = register_batches(spark, players, positions)
+        numbers, reasons = _expected(players)
+        assert {r.seq: r.dorsal for r in reg.roster.collect()} == numbers
+        assert sorted(map(tuple, reg.rejections.collect())) == reasons
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_a_chain_of_batches_that_share_names(spark):
+    """Each batch repeats a name of the one before, so every second one is rejected."""
+    positions = spark.createDataFrame([("Portero", [1, 12]), ("Delantero", [9])], POSITION_SCHEMA)
+    players = _made_up_players(spark, {n: [(f"N{n}", "Portero", 25, "A"), (f"N{n + 1}", "Portero", 25, "B")] for n in range(1, 7)})
+    reg = register_batches(spark, players, positions)
+    numbers, reasons = _expected(players)
+    assert {r.seq: r.dorsal for r in reg.roster.collect()} == numbers
+    assert sorted(map(tuple, reg.rejections.collect())) == reasons
+
+
+def test_rows_out_of_dispute_are_not_read_again(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (1, "b"), (3, "c"), (4, "c")], "lote int, nombre string")
+    live = spark.createDataFrame([(1, False), (2, False), (3, True), (4, True)], "lote int, _acc boolean")
+    left = _in_dispute(rows, live, "lote", "nombre", F.min("lote") != F.max("lote"))
+    assert sorted((r.lote, r.nombre) for r in left.collect()) == [(1, "a"), (2, "a")]
+
+
+def test_number_history_adds_up_to_the_roster(spark):
+    folder = _folder("sf0.01")
+    roster = jobs.register_players(spark, folder).toPandas().dropna(subset=["equipo"])
+    held, expected = {}, {}
+    for (lote, equipo), numbers in roster.groupby(["lote", "equipo"]).dorsal:
+        held[equipo] = sorted(held.get(equipo, []) + list(numbers))
+        expected[lote, equipo] = (sorted(numbers), held[equipo])
+    got = {(r.lote, r.equipo): (r.nuevos, r.dorsales) for r in jobs.roster_number_history(spark, folder).collect()}
     assert got == expected
-    assert verdicts[5] == -1
 
 
-def test_appending_in_steps_equals_one_run_and_replays_change_nothing(spark):
-    from pyspark.sql import functions as F
+def test_report_on_registered_players_reads_only_the_stored_roster(spark):
+    folder = _folder("sf0.01")
+    kept = jobs.register_players(spark, folder)
+    players = read_players(spark, folder).join(kept.select("seq"), "seq", "left_semi")
+    expected = player_report(players, kept.select(F.col("nombre").alias("jugador"), "dorsal"), "2022-07-22")
+    assert sorted(jobs.register_and_report(spark, folder).collect()) == sorted(expected.collect())
 
-    from plantel.plans.registration import append_batches
-    from plantel.session import work_folder
-    from plantel.sources.tables import read_players, read_positions
 
+def test_appending_in_steps_equals_one_run_and_replays_change_nothing(spark):
     folder = _folder("sf0.01")
     players, positions = read_players(spark, folder), read_positions(spark, folder)
     out = work_folder(spark, "prueba-anexos")
@@ -159,14 +201,3 @@ def test_appending_in_steps_equals_one_run_and_replays_change_nothing(spark):
     append_batches(spark, players.filter(F.col("lote").isin(rest)), positions, out, 1)
     stored = {r.seq: r.dorsal for r in spark.read.parquet(f"{out}/roster").collect()}
     assert stored == {r.seq: r.dorsal for r in jobs.register_players(spark, folder).collect()}
-
-
-def test_rejection_listings_name_exactly_the_rejected_units(spark):
-    folder = _folder("sf0.01")
-    accepted_lotes = {r.lote for r in jobs.register_players(spark, folder).select("lote").distinct().collect()}
-    all_lotes = {r.lote for r in spark.read.parquet(f"{folder}/futbolistas.parquet").select("lote").distinct().collect()}
-    rejected = {r.lote for r in jobs.registration_rejections(spark, folder).select("lote").distinct().collect()}
-    assert rejected == all_lotes - accepted_lotes
-    loaded = {r.archivo for r in jobs.load_players_csv(spark, folder).select("archivo").distinct().collect()}
-    refused = {r.archivo for r in jobs.csv_load_rejections(spark, folder).select("archivo").distinct().collect()}
-    assert not loaded & refused
