@@ -16,7 +16,10 @@ their sets overlap by at least a given percentage of their union.
    in most of its buckets, and any link to the group is enough.
 4. Candidates whose signatures disagree too much are dropped; the rest are
    confirmed or refuted on their full sets.
-5. Connected components of the confirmed links give the result.
+5. Connected components of the confirmed links give groups.
+6. Two texts can both miss the group that crowds their buckets and yet link
+   with each other.  So what such groups leave of a bucket is compared again,
+   in parts of a few dozen members, and links found this way join the groups.
 
 Null texts and texts without words have empty sets and link with nothing.
 Rows with the same id count as one document's copies.  Extra columns are
@@ -39,6 +42,9 @@ from plantel.session import cut_lineage
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 
+# Members compared with each other when the rest of a bucket is gone through.
+PART = 32
+
 # Size of the filter that finds the candidates' texts again: 4 MB.
 FILTER_BITS = 1 << 25
 
@@ -110,12 +116,15 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>, signature binary"
 
 
-def candidate_pairs(leaders: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents that share a band, a few for each member of a bucket."""
-    spark = leaders.sparkSession
+def shared_buckets(leaders: DataFrame) -> DataFrame:
+    """``doc_id``, ``bucket`` and its number of ``members`` wherever documents share a band."""
     entries = leaders.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    entries = cut_lineage(entries.join(crowded, "bucket"), spark, "duplicate-buckets")
+    return cut_lineage(entries.join(crowded, "bucket"), leaders.sparkSession, "duplicate-buckets")
+
+
+def candidate_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents that share a bucket, a few for each member."""
     company = entries.groupBy("doc_id").agg(F.sum("members").alias("company"))
     drawn = F.struct(F.xxhash64("doc_id", "bucket").alias("draw"), "doc_id")
     anchors = entries.join(company, "doc_id").groupBy("bucket").agg(
@@ -125,6 +134,20 @@ def candidate_pairs(leaders: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "anchor").alias("a"), F.least("doc_id", "anchor").alias("b")).distinct()
 
 
+def remaining_pairs(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """Pairs of documents of different groups, among those that the large groups leave of a bucket."""
+    # The anchors have already met everyone in buckets of up to three.
+    grouped = entries.filter("members > 3").join(stars.toDF("doc_id", "star"), "doc_id", "left")
+    grouped = grouped.select("bucket", "doc_id", F.coalesce("star", "doc_id").alias("star"))
+    small = grouped.groupBy("bucket", "star").agg(F.count("*").alias("fellows")).filter(F.col("fellows") <= PART)
+    rest = small.groupBy("bucket").agg(F.sum("fellows").alias("rest")).filter("rest > 1")
+    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("rest") / PART)).alias("part")
+    left = grouped.join(small.select("bucket", "star"), ["bucket", "star"], "left_semi").join(rest, "bucket").select("bucket", part, "doc_id", "star")
+    left = cut_lineage(left, entries.sparkSession, "duplicate-rest")
+    pairs = left.toDF("bucket", "part", "a", "star_a").join(left.toDF("bucket", "part", "b", "star_b"), ["bucket", "part"])
+    return pairs.filter("a > b AND star_a != star_b").select("a", "b").distinct()
+
+
 def _alike(least: float):
     """Keeps pairs whose signatures agree in at least the given share of places."""
 
@@ -136,6 +159,15 @@ def _alike(least: float):
     return check
 
 
+def likely_pairs(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures don't rule a link out: within four deviations of the required overlap."""
+    share = percent / 100
+    least = share - 4 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
+    marks = leaders.select("doc_id", "signature")
+    both = pairs.join(marks.toDF("a", "one"), "a").join(marks.toDF("b", "other"), "b")
+    return cut_lineage(both.mapInArrow(_alike(least), "a long, b long"), leaders.sparkSession, "duplicate-candidates")
+
+
 def _filter_place(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)).alias("place")
 
@@ -164,27 +196,25 @@ def full_sets(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return texts.withColumn("place", _filter_place(F.col("doc_id"))).mapInArrow(sets, "id long, shingles array<long>")
 
 
-def confirmed_links(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs whose full sets overlap by at least ``percent`` of their union."""
-    spark = texts.sparkSession
-    share = percent / 100
-    margin = 4 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
-    marks = leaders.select("doc_id", "signature")
-    likely = cut_lineage(
-        candidate_pairs(leaders)
-        .join(marks.toDF("a", "one"), "a")
-        .join(marks.toDF("b", "other"), "b")
-        .mapInArrow(_alike(share - margin), "a long, b long"),
-        spark,
-        "duplicate-candidates",
-    )
+def confirmed_links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """Those of the stored pairs whose full sets overlap by at least ``percent`` of their union."""
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = cut_lineage(full_sets(texts.filter("doc_id is not null"), needed), spark, "duplicate-sets")
+    sets = cut_lineage(full_sets(texts.filter("doc_id is not null"), needed), texts.sparkSession, "duplicate-sets")
     common = F.size(F.array_intersect("one", "other"))
     union = F.size("one") + F.size("other") - common
     return likely.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").filter(100 * common >= percent * union).select("a", "b")
 
 
+def linked_groups(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``component`` of every linked leader but the smallest of each group."""
+    entries = shared_buckets(leaders)
+    stars = connected_components(confirmed_links(texts, likely_pairs(candidate_pairs(entries), leaders, percent), percent))
+    missed = likely_pairs(remaining_pairs(entries, stars), leaders, percent)
+    if missed.isEmpty():
+        return stars
+    return connected_components(stars.toDF("a", "b").unionByName(confirmed_links(texts, missed, percent)))
+
+
 def near_duplicates(docs: DataFrame, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` (smallest id reachable over links) and ``kept`` (it is that one)."""
     spark = docs.sparkSession
@@ -195,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int, doc_id: str = "doc_id", text:
     classes = cut_lineage(filled.groupBy(*same_set).agg(F.min("doc_id").alias("leader")), spark, "duplicate-classes")
     leaders = filled.join(classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     leaders = cut_lineage(leaders.select("doc_id", "bands", "signature"), spark, "duplicate-leaders")
-    stars = connected_components(confirmed_links(texts, leaders, percent)).withColumnRenamed("id", "leader")
+    stars = linked_groups(texts, leaders, percent).withColumnRenamed("id", "leader")
     classes = classes.join(stars, "leader", "left").select(*same_set, F.coalesce("component", "leader").alias("component"))
     found = sketches.select("doc_id", *same_set).join(classes, same_set, "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))

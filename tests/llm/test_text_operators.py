@@ -149,3 +149,10 @@ def test_embedding_links_equal_all_pairs(spark):
 def test_a_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51), (51, 50), (60, 60)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 21)}, 51: 50}
+
+
+def test_texts_outside_a_crowd_meet_each_other(spark):
+    """A bucket of one large group and two others that anchors may never have paired."""
+    entries = spark.createDataFrame([(i, 7, 52) for i in range(52)], "doc_id long, bucket long, members long")
+    stars = spark.createDataFrame([(i, 0) for i in range(1, 50)], "id long, component long")
+    assert [tuple(r) for r in near_duplicates.remaining_pairs(entries, stars).collect()] == [(51, 50)]
