@@ -18,8 +18,8 @@ their sets overlap by at least a given percentage of their union.
    confirmed or refuted on their full sets.
 5. Connected components of the confirmed links give groups.
 6. Two texts can both miss the group that crowds their buckets and yet link
-   with each other.  So what such groups leave of a bucket is compared again,
-   in parts of a few dozen members, and links found this way join the groups.
+   with each other.  So what such groups leave of a bucket goes through steps
+   3 and 4 again, and links found this way join the groups.
 
 Null texts and texts without words have empty sets and link with nothing.
 Rows with the same id count as one document's copies.  Extra columns are
@@ -42,8 +42,8 @@ from plantel.session import cut_lineage
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
 
-# Members compared with each other when the rest of a bucket is gone through.
-PART = 32
+# Members of a bucket that make a group large there.
+LARGE = 8
 
 # Size of the filter that finds the candidates' texts again: 4 MB.
 FILTER_BITS = 1 << 25
@@ -134,18 +134,15 @@ def candidate_pairs(entries: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "anchor").alias("a"), F.least("doc_id", "anchor").alias("b")).distinct()
 
 
-def remaining_pairs(entries: DataFrame, stars: DataFrame) -> DataFrame:
-    """Pairs of documents of different groups, among those that the large groups leave of a bucket."""
+def left_by_large_groups(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """The buckets again, without the members of groups that are large there."""
     # The anchors have already met everyone in buckets of up to three.
     grouped = entries.filter("members > 3").join(stars.toDF("doc_id", "star"), "doc_id", "left")
     grouped = grouped.select("bucket", "doc_id", F.coalesce("star", "doc_id").alias("star"))
-    small = grouped.groupBy("bucket", "star").agg(F.count("*").alias("fellows")).filter(F.col("fellows") <= PART)
-    rest = small.groupBy("bucket").agg(F.sum("fellows").alias("rest")).filter("rest > 1")
-    part = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("rest") / PART)).alias("part")
-    left = grouped.join(small.select("bucket", "star"), ["bucket", "star"], "left_semi").join(rest, "bucket").select("bucket", part, "doc_id", "star")
-    left = cut_lineage(left, entries.sparkSession, "duplicate-rest")
-    pairs = left.toDF("bucket", "part", "a", "star_a").join(left.toDF("bucket", "part", "b", "star_b"), ["bucket", "part"])
-    return pairs.filter("a > b AND star_a != star_b").select("a", "b").distinct()
+    small = grouped.groupBy("bucket", "star").agg(F.count("*").alias("fellows")).filter(F.col("fellows") <= LARGE)
+    rest = small.groupBy("bucket").agg(F.sum("fellows").alias("members")).filter("members > 1")
+    left = grouped.join(small.select("bucket", "star"), ["bucket", "star"], "left_semi").join(rest, "bucket")
+    return cut_lineage(left.select("doc_id", "bucket", "members"), entries.sparkSession, "duplicate-rest")
 
 
 def _alike(least: float):
@@ -209,7 +206,7 @@ def linked_groups(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFra
     """``id`` and ``component`` of every linked leader but the smallest of each group."""
     entries = shared_buckets(leaders)
     stars = connected_components(confirmed_links(texts, likely_pairs(candidate_pairs(entries), leaders, percent), percent))
-    missed = likely_pairs(remaining_pairs(entries, stars), leaders, percent)
+    missed = likely_pairs(candidate_pairs(left_by_large_groups(entries, stars)), leaders, percent)
     if missed.isEmpty():
         return stars
     return connected_components(stars.toDF("a", "b").unionByName(confirmed_links(texts, missed, percent)))
