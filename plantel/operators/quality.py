@@ -10,8 +10,10 @@ shuffle and let adaptive execution split a skewed key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantel.schema import FEET, MAX_NUMBER, MIN_NUMBER
@@ -246,10 +248,9 @@ def _roster_pairs(players: DataFrame, numbers: DataFrame) -> DataFrame:
 def check_functional_dependency(players: DataFrame, numbers: DataFrame) -> DataFrame:
     """(equipo, dorsal) held by two or more distinct players, with their names."""
     pairs = _roster_pairs(players, numbers)
-    return (
-        pairs.groupBy("equipo", "dorsal")
-        .agg(F.array_sort(F.collect_list("nombre")).alias("jugadores"))
-        .filter(F.size("jugadores") >= 2)
+    shared = pairs.groupBy("equipo", "dorsal").agg(F.count(F.lit(1)).alias("_holders")).filter("_holders >= 2")
+    return pairs.join(shared, ["equipo", "dorsal"]).groupBy("equipo", "dorsal").agg(
+        F.array_sort(F.collect_list("nombre")).alias("jugadores")
     )
 
 
@@ -303,29 +304,31 @@ RECORD_FIELDS = ["nombre", "posicion", "edad", "altura", "pie", "fichado", "equi
 def dedupe_resent_players(players: DataFrame) -> DataFrame:
     """Groups of rows equal in all nine fields: earliest seq, copies, the other seqs.
 
-    Grouping on the nine fields treats NULL as equal to NULL.
+    Grouping on the nine fields treats NULL as equal to NULL.  Only rows of
+    repeated records are gathered; single records end in the first count.
     """
-    g = players.groupBy(*RECORD_FIELDS).agg(
-        F.min("seq").alias("seq"),
-        F.count(F.lit(1)).alias("copias"),
-        F.array_sort(F.collect_list("seq")).alias("_all"),
-    ).filter(F.col("copias") >= 2)
-    return g.select("seq", "copias", F.slice("_all", 2, F.size("_all")).alias("repetidas"))
+    repeated = players.groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("copias")).filter("copias >= 2")
+    p, r = players.alias("p"), repeated.alias("r")
+    same = reduce(and_, [F.col(f"p.{c}").eqNullSafe(F.col(f"r.{c}")) for c in RECORD_FIELDS])
+    groups = p.join(r, same).groupBy(*[f"r.{c}" for c in RECORD_FIELDS], "copias").agg(
+        F.array_sort(F.collect_list("p.seq")).alias("_seqs")
+    )
+    return groups.select(F.col("_seqs")[0].alias("seq"), "copias", F.expr("slice(_seqs, 2, size(_seqs))").alias("repetidas"))
 
 
 def namesake_conflicts(players: DataFrame) -> DataFrame:
-    """Names carried by rows that differ in the other eight fields."""
-    other = RECORD_FIELDS[1:]
+    """Names carried by rows that differ in the other eight fields.
+
+    The names are found from counts; only their rows are gathered.
+    """
     named = players.filter(F.col("nombre").isNotNull())
-    variants = named.groupBy("nombre", *other).agg(
-        F.count(F.lit(1)).alias("_rows"), F.collect_list("seq").alias("_seqs")
-    )
-    g = variants.groupBy("nombre").agg(
-        F.sum("_rows").alias("filas"),
-        F.count(F.lit(1)).alias("variantes"),
-        F.array_sort(F.flatten(F.collect_list("_seqs"))).alias("seqs"),
+    variants = named.groupBy(*RECORD_FIELDS).agg(F.count(F.lit(1)).alias("_rows"))
+    clashing = variants.groupBy("nombre").agg(
+        F.sum("_rows").alias("filas"), F.count(F.lit(1)).alias("variantes")
     ).filter(F.col("variantes") >= 2)
-    return g.select("nombre", F.col("filas").cast("bigint"), "variantes", "seqs")
+    return named.select("nombre", "seq").join(clashing, "nombre").groupBy("nombre", "filas", "variantes").agg(
+        F.array_sort(F.collect_list("seq")).alias("seqs")
+    )
 
 
 def near_duplicate_names(players: DataFrame) -> DataFrame:
@@ -341,36 +344,33 @@ def near_duplicate_names(players: DataFrame) -> DataFrame:
     )
 
 
-def late_batches(players: DataFrame, block: int = 1024) -> DataFrame:
-    """Batches that arrived after batches with a higher number.
+def late_batches(players: DataFrame) -> DataFrame:
+    """Batches that arrived after batches with a higher number, and after how many.
 
-    ``llegada`` is a batch's first receipt.  A suffix minimum of arrival over
-    higher batch numbers finds the late batches; it is computed per block of
-    ``block`` batch numbers and across blocks from one row per block, so no
-    window spans all batches.  Each late batch is then compared only with the
-    blocks whose earliest arrival precedes it.
+    ``llegada`` is a batch's first receipt.  Any two batch numbers part at
+    exactly one binary digit, their highest that differs.  So each batch is
+    entered once per digit, next to the batches that share all higher digits,
+    and those with a 0 there count the earlier arrivals with a 1.  Arrivals
+    are counted within the hour and added to the totals of the hours before,
+    so no group to sort holds more than one hour's batches or one row per hour.
     """
-    from pyspark.sql import Window
-
-    lotes = players.groupBy("lote").agg(F.min("recibido").alias("llegada"))
-    lotes = lotes.withColumn("_blk", F.floor(F.col("lote") / block))
-    after_in_block = Window.partitionBy("_blk").orderBy(F.col("lote").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    lotes = lotes.withColumn("_min_in", F.min("llegada").over(after_in_block))
-    blocks = lotes.groupBy("_blk").agg(F.min("llegada").alias("_bmin"))
-    later_blocks = Window.orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_min_after", F.min("_bmin").over(later_blocks))
-    lotes = lotes.join(blocks.select("_blk", "_min_after"), "_blk")
-    late = lotes.filter(F.least("_min_in", "_min_after") < F.col("llegada")).select(
-        "lote", "llegada", "_blk"
-    )
-    cands = late.join(
-        blocks.select(F.col("_blk").alias("_ob"), "_bmin"),
-        (F.col("_ob") >= F.col("_blk")) & (F.col("_bmin") < F.col("llegada")),
-    )
-    others = lotes.select(F.col("lote").alias("_ol"), F.col("llegada").alias("_oll"), F.col("_blk").alias("_ob"))
-    pairs = cands.join(others, "_ob").filter(
-        (F.col("_ol") > F.col("lote")) & (F.col("_oll") < F.col("llegada"))
-    )
-    return pairs.groupBy("lote", "llegada").agg(F.count(F.lit(1)).alias("adelantados"))
+    lotes = players.groupBy("lote").agg(F.min("recibido").alias("llegada")).filter("lote is not null and llegada is not null")
+    # Flipping the sign bit puts negative numbers before the others.
+    digits = F.expr("lote ^ (-9223372036854775807L - 1)")
+    entries = lotes.select(
+        "lote", "llegada", F.date_trunc("hour", "llegada").alias("_hour"), digits.alias("_digits"),
+        F.explode(F.sequence(F.lit(0), F.lit(63))).alias("_place"),
+    ).withColumn("_from", F.expr("shiftrightunsigned(_digits, _place)"))
+    entries = entries.withColumn("_high", F.expr("_from & 1L")).withColumn("_shared", F.shiftrightunsigned("_from", 1))
+    group = ["_place", "_shared"]
+
+    hours = entries.groupBy(*group, "_hour").agg(F.sum("_high").alias("_arrived"))
+    before = Window.partitionBy(*group).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*group, "_hour", F.coalesce(F.sum("_arrived").over(before), F.lit(0)).alias("_before"))
+
+    # Of equal arrivals those with a 0 come first, so they don't count each other.
+    within = Window.partitionBy(*group, "_hour").orderBy("llegada", "_high").rowsBetween(Window.unboundedPreceding, 0)
+    counted = entries.withColumn("_within", F.sum("_high").over(within)).filter("_high = 0")
+    return counted.join(hours, [*group, "_hour"]).groupBy("lote", "llegada").agg(
+        F.sum(F.col("_within") + F.col("_before")).alias("adelantados")
+    ).filter("adelantados > 0")
