@@ -6,7 +6,9 @@ their sets overlap by at least a given percentage of their union.
 
 1. Each task hashes the sets of its texts and keeps a fingerprint of each
    set, the minima of ``BANDS * ROWS`` universal hash functions as one byte
-   each, and a hash of the minima of every band.
+   each, and a hash of the minima of every band.  The minima are dealt into
+   bands twice, in different company: a copy of a copy may share with no one
+   but its model, and only in the bands that hold the model's own edits.
 2. Documents with equal sets are one class from here on, standing for the
    smallest id, so thousands of copies cost no more than one.
 3. Classes that share a band are candidates.  In a crowded bucket members
@@ -41,6 +43,7 @@ from plantel.session import cut_lineage
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 6
+DEALS = 2
 
 # Members of a bucket that make a group large there.
 LARGE = 8
@@ -78,9 +81,10 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     for row, factor, offset in zip(minima, _FACTORS, _OFFSETS):
         np.minimum.reduceat(short * factor + offset, starts, out=row)
     mixed = mix(minima.astype(np.uint64) + np.uint64(1))
-    bands = np.zeros((BANDS, len(starts)), np.uint64)
+    bands = np.zeros((DEALS * BANDS, len(starts)), np.uint64)
     for row in range(ROWS):
-        bands = mix(bands + mixed[row::ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None])
+        dealt = np.concatenate((mixed[row::ROWS], mixed[row * BANDS : (row + 1) * BANDS]))
+        bands = mix(bands + dealt + np.arange(DEALS * BANDS, dtype=np.uint64)[:, None])
     return bands.T, (mixed & np.uint64(0xFF)).astype(np.uint8).T
 
 
@@ -94,7 +98,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.diff(bounds)
         filled = sizes > 0
         prints = np.zeros((2, len(sizes)), np.uint64)
-        bands, bytes_ = np.zeros((0, BANDS), np.uint64), np.zeros((0, BANDS * ROWS), np.uint8)
+        bands, bytes_ = np.zeros((0, DEALS * BANDS), np.uint64), np.zeros((0, BANDS * ROWS), np.uint8)
         if filled.any():
             for row, part in zip(prints, (shingles, mix(shingles))):
                 row[filled] = np.add.reduceat(part, bounds[:-1][filled])
@@ -106,7 +110,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(sizes, pa.int64()),
                 pa.array(_signed(prints[0])),
                 pa.array(_signed(prints[1])),
-                pa.ListArray.from_arrays(pa.array(offsets * BANDS), pa.array(_signed(bands).ravel())),
+                pa.ListArray.from_arrays(pa.array(offsets * (DEALS * BANDS)), pa.array(_signed(bands).ravel())),
                 pa.array([signature.tobytes() for signature in np.insert(bytes_, np.flatnonzero(~filled) - np.arange((~filled).sum()), 0, axis=0)], pa.binary()),
             ],
             ["doc_id", "n_shingles", "print_a", "print_b", "bands", "signature"],

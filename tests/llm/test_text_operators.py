@@ -157,3 +157,19 @@ def test_texts_outside_a_crowd_meet_each_other(spark):
     stars = spark.createDataFrame([(i, 0) for i in range(1, 50)], "id long, component long")
     left = near_duplicates.left_by_large_groups(entries, stars)
     assert [tuple(r) for r in near_duplicates.candidate_pairs(left).collect()] == [(51, 50)]
+
+
+def test_copies_of_copies_join_the_group(spark):
+    rng = random.Random(5)
+
+    def edited(words, edits):
+        words = list(words)
+        for _ in range(edits):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10**8)}"
+        return words
+
+    base = [f"word{rng.randrange(10**7)}" for _ in range(300)]
+    texts = [base] + [edited(base, 3) for _ in range(300)]
+    texts += [edited(texts[7 * k], 4) for k in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {row.component_id for row in near_duplicates.near_duplicates(docs, 85).collect()} == {0}
