@@ -11,17 +11,18 @@ their sets overlap by at least a given percentage of their union.
    but its model, and only in the bands that hold the model's own edits.
 2. Documents with equal sets are one class from here on, standing for the
    smallest id, so thousands of copies cost no more than one.
-3. Classes that share a band are candidates.  In a crowded bucket members
-   are compared with a few of its members instead of with all: the one that
-   shares the most bands with others, which is the text the others were
-   copied from, and two drawn anew for every bucket.  A pair of copies meets
-   in most of its buckets, and any link to the group is enough.
+3. Classes that share a band are candidates.  Members of a bucket are first
+   compared with its centre alone: the one that shares the most bands with
+   others, which is the text that the others were copied from.
 4. Candidates whose signatures disagree too much are dropped; the rest are
    confirmed or refuted on their full sets.
 5. Connected components of the confirmed links give groups.
-6. Two texts can both miss the group that crowds their buckets and yet link
-   with each other.  So what such groups leave of a bucket goes through steps
-   3 and 4 again, and links found this way join the groups.
+6. Members that are still in different groups are compared with two more,
+   drawn anew for every bucket: a pair of copies meets in most of its
+   buckets, and any link to a group is enough.  Two texts can both miss the
+   group that crowds their buckets and yet link with each other, so what
+   large groups leave of a bucket gets a centre and draws of its own.  Links
+   found this way join the groups.
 
 Null texts and texts without words have empty sets and link with nothing.
 Rows with the same id count as one document's copies.  Extra columns are
@@ -127,26 +128,35 @@ def shared_buckets(leaders: DataFrame) -> DataFrame:
     return cut_lineage(entries.join(crowded, "bucket"), leaders.sparkSession, "duplicate-buckets")
 
 
-def candidate_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents that share a bucket, a few for each member."""
-    company = entries.groupBy("doc_id").agg(F.sum("members").alias("company"))
-    drawn = F.struct(F.xxhash64("doc_id", "bucket").alias("draw"), "doc_id")
-    anchors = entries.join(company, "doc_id").groupBy("bucket").agg(
-        F.array(F.max(F.struct("company", "doc_id"))["doc_id"], F.min(drawn)["doc_id"], F.max(drawn)["doc_id"]).alias("anchors")
-    )
-    pairs = entries.join(anchors, "bucket").select("doc_id", F.explode("anchors").alias("anchor")).filter("doc_id != anchor")
-    return pairs.select(F.greatest("doc_id", "anchor").alias("a"), F.least("doc_id", "anchor").alias("b")).distinct()
+def in_groups(entries: DataFrame, stars: DataFrame) -> DataFrame:
+    """The buckets with each member's group so far as ``star``."""
+    grouped = entries.join(stars.toDF("doc_id", "star"), "doc_id", "left").withColumn("star", F.coalesce("star", "doc_id"))
+    return cut_lineage(grouped, entries.sparkSession, "duplicate-grouped")
 
 
-def left_by_large_groups(entries: DataFrame, stars: DataFrame) -> DataFrame:
+def candidate_pairs(entries: DataFrame, centre: bool = True, draws: bool = True) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a bucket but no group: every member with the bucket's centre, two drawn members or both."""
+    member = F.struct("doc_id", "star")
+    drawn = F.struct(F.xxhash64("doc_id", "bucket").alias("draw"), member.alias("member"))
+    chosen, members = [], entries
+    if centre:
+        members = entries.join(entries.groupBy("doc_id").agg(F.sum("members").alias("company")), "doc_id")
+        chosen.append(F.max(F.struct("company", member.alias("member")))["member"])
+    if draws:
+        chosen += [F.min(drawn)["member"], F.max(drawn)["member"]]
+    anchors = members.groupBy("bucket").agg(F.array(*chosen).alias("anchors"))
+    pairs = entries.join(anchors, "bucket").select("doc_id", "star", F.explode("anchors").alias("anchor")).filter("star != anchor.star")
+    return pairs.select(F.greatest("doc_id", "anchor.doc_id").alias("a"), F.least("doc_id", "anchor.doc_id").alias("b")).distinct()
+
+
+def left_by_large_groups(grouped: DataFrame) -> DataFrame:
     """The buckets again, without the members of groups that are large there."""
-    # The anchors have already met everyone in buckets of up to three.
-    grouped = entries.filter("members > 3").join(stars.toDF("doc_id", "star"), "doc_id", "left")
-    grouped = grouped.select("bucket", "doc_id", F.coalesce("star", "doc_id").alias("star"))
+    # Centre and draws have already met everyone in buckets of up to three.
+    grouped = grouped.filter("members > 3").drop("members")
     small = grouped.groupBy("bucket", "star").agg(F.count("*").alias("fellows")).filter(F.col("fellows") <= LARGE)
     rest = small.groupBy("bucket").agg(F.sum("fellows").alias("members")).filter("members > 1")
     left = grouped.join(small.select("bucket", "star"), ["bucket", "star"], "left_semi").join(rest, "bucket")
-    return cut_lineage(left.select("doc_id", "bucket", "members"), entries.sparkSession, "duplicate-rest")
+    return cut_lineage(left.select("doc_id", "star", "bucket", "members"), grouped.sparkSession, "duplicate-rest")
 
 
 def _alike(least: float):
@@ -209,8 +219,11 @@ def confirmed_links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFr
 def linked_groups(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``component`` of every linked leader but the smallest of each group."""
     entries = shared_buckets(leaders)
-    stars = connected_components(confirmed_links(texts, likely_pairs(candidate_pairs(entries), leaders, percent), percent))
-    missed = likely_pairs(candidate_pairs(left_by_large_groups(entries, stars)), leaders, percent)
+    central = candidate_pairs(entries.withColumn("star", F.col("doc_id")), draws=False)
+    stars = connected_components(confirmed_links(texts, likely_pairs(central, leaders, percent), percent))
+    grouped = in_groups(entries, stars)
+    others = candidate_pairs(grouped, centre=False).unionByName(candidate_pairs(left_by_large_groups(grouped))).distinct()
+    missed = likely_pairs(others, leaders, percent)
     if missed.isEmpty():
         return stars
     return connected_components(stars.toDF("a", "b").unionByName(confirmed_links(texts, missed, percent)))

@@ -155,7 +155,7 @@ def test_texts_outside_a_crowd_meet_each_other(spark):
     """A bucket of one large group and two others that anchors may never have paired."""
     entries = spark.createDataFrame([(i, 7, 52) for i in range(52)], "doc_id long, bucket long, members long")
     stars = spark.createDataFrame([(i, 0) for i in range(1, 50)], "id long, component long")
-    left = near_duplicates.left_by_large_groups(entries, stars)
+    left = near_duplicates.left_by_large_groups(near_duplicates.in_groups(entries, stars))
     assert [tuple(r) for r in near_duplicates.candidate_pairs(left).collect()] == [(51, 50)]
 
 
