@@ -23,6 +23,10 @@ their sets overlap by at least a given percentage of their union.
    group that crowds their buckets and yet link with each other, so what
    large groups leave of a bucket gets a centre and draws of its own.  Links
    found this way join the groups.
+7. Draws can miss a link, so buckets that still hold several groups are
+   settled without them.  Of two sets that overlap enough, the rarest
+   shingles of each must hold a common one: their members meet there, and
+   every pair from two groups is confirmed or refuted on its full sets.
 
 Null texts and texts without words have empty sets and link with nothing.
 Rows with the same id count as one document's copies.  Extra columns are
@@ -52,6 +56,10 @@ LARGE = 8
 # Size of the filter that finds the candidates' texts again: 4 MB.
 FILTER_BITS = 1 << 25
 
+# Cells that count how often shingles occur, and the most entries of a shingle that one task pairs with the others.
+COUNT_CELLS = 1 << 20
+PART_ENTRIES = 2_000
+
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -211,9 +219,83 @@ def confirmed_links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFr
     """Those of the stored pairs whose full sets overlap by at least ``percent`` of their union."""
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = cut_lineage(full_sets(texts.filter("doc_id is not null"), needed), texts.sparkSession, "duplicate-sets")
+    return overlapping(likely, sets, percent)
+
+
+def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     common = F.size(F.array_intersect("one", "other"))
     union = F.size("one") + F.size("other") - common
-    return likely.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").filter(100 * common >= percent * union).select("a", "b")
+    return pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").filter(100 * common >= percent * union).select("a", "b")
+
+
+def unsettled(grouped: DataFrame) -> DataFrame:
+    """``doc_id`` and ``star`` of the members of buckets that hold several groups."""
+    mixed = grouped.groupBy("bucket").agg(F.min("star").alias("least"), F.max("star").alias("most")).filter("least < most")
+    return grouped.join(mixed.select("bucket"), "bucket", "left_semi").select("doc_id", "star").distinct()
+
+
+def _cell(shingles: np.ndarray) -> np.ndarray:
+    return shingles.view(np.uint64) % np.uint64(COUNT_CELLS)
+
+
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a column of lists, and the offsets of each list's own."""
+    return column.flatten().to_numpy(), np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
+
+
+def shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each cell."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            n += np.bincount(_cell(_lists(batch.column("shingles"))[0]).astype(np.int64), minlength=COUNT_CELLS)
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"at": at, "n": n[at]})
+
+    told = sets.select("shingles").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_CELLS, np.int64)
+    counts[told.column("at").to_numpy()] = told.column("n").to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set, rarest first, of which two linked sets must share one.
+
+    ``left`` is how many of the set's shingles stand from this one on.  Any
+    order that all sets share gives the same links; rare ones first give the
+    fewest pairs.
+    """
+    shipped = sets.sparkSession.sparkContext.broadcast(shingle_counts(sets))
+
+    def rarest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, bounds = _lists(batch.column("shingles"))
+            sizes = np.diff(bounds)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, shipped.value[_cell(shingles).astype(np.int64)], owner))
+            left = bounds[1:][owner] - np.arange(len(owner))
+            first = left >= -(-percent * sizes // 100)[owner]
+            of = owner[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[order][first]), batch.column("id").take(pa.array(of)), batch.column("star").take(pa.array(of)), pa.array(sizes[of].astype(np.int64)), pa.array(left[first])],
+                ["shingle", "id", "star", "size", "left"],
+            )
+
+    return sets.select("id", "star", "shingles").mapInArrow(rarest, "shingle long, id long, star long, size long, left long")
+
+
+def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair ``a``, ``b`` of sets from two groups that can overlap by ``percent`` of their union."""
+    entries = cut_lineage(rarest_shingles(sets, percent), sets.sparkSession, "duplicate-rarest")
+    shared = entries.groupBy("shingle").agg(F.min("star").alias("least"), F.max("star").alias("most"), F.ceil(F.count("*") / PART_ENTRIES).cast("int").alias("parts"))
+    entries = cut_lineage(entries.join(shared.filter("least < most").select("shingle", "parts"), "shingle"), sets.sparkSession, "duplicate-shared")
+    ones = entries.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts").alias("x")
+    others = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts").alias("y")
+    # Sets of sizes m and n overlap enough from percent * (m + n) / (100 + percent) common shingles.
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.size") + F.col("y.size"))
+    met = ones.join(others, ["shingle", "part"]).filter((F.col("x.id") > F.col("y.id")) & (F.col("x.star") != F.col("y.star")) & enough)
+    return cut_lineage(met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sets.sparkSession, "duplicate-met")
 
 
 def linked_groups(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
@@ -224,9 +306,16 @@ def linked_groups(texts: DataFrame, leaders: DataFrame, percent: int) -> DataFra
     grouped = in_groups(entries, stars)
     others = candidate_pairs(grouped, centre=False).unionByName(candidate_pairs(left_by_large_groups(grouped))).distinct()
     missed = likely_pairs(others, leaders, percent)
-    if missed.isEmpty():
+    if not missed.isEmpty():
+        stars = connected_components(stars.toDF("a", "b").unionByName(confirmed_links(texts, missed, percent)))
+    # Draws have met everyone in buckets of up to three.
+    open_ = cut_lineage(unsettled(in_groups(entries.filter("members > 3"), stars)), texts.sparkSession, "duplicate-unsettled")
+    if open_.isEmpty():
         return stars
-    return connected_components(stars.toDF("a", "b").unionByName(confirmed_links(texts, missed, percent)))
+    sets = full_sets(texts.filter("doc_id is not null"), open_).join(open_.withColumnRenamed("doc_id", "id"), "id")
+    sets = cut_lineage(sets, texts.sparkSession, "duplicate-unsettled-sets")
+    links = overlapping(pairs_across_groups(sets, percent), sets.select("id", "shingles"), percent)
+    return connected_components(stars.toDF("a", "b").unionByName(links))
 
 
 def near_duplicates(docs: DataFrame, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -173,3 +173,19 @@ def test_copies_of_copies_join_the_group(spark):
     texts += [edited(texts[7 * k], 4) for k in range(30)]
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     assert {row.component_id for row in near_duplicates.near_duplicates(docs, 85).collect()} == {0}
+
+
+def test_copies_of_lightly_edited_copies_join_a_large_group(spark):
+    """Each copy of a copy reaches the group through its own model only, which has one word of its own."""
+    rng = random.Random(11)
+    base = [f"word{rng.randrange(10**7)}" for _ in range(300)]
+
+    def edited(words, places):
+        return [f"edit{rng.randrange(10**8)}" if i in places else word for i, word in enumerate(words)]
+
+    texts = [base] + [edited(base, {5 + i % 290}) for i in range(2000)]
+    for k in range(100):
+        own = 5 + 7 * k % 290
+        texts.append(edited(texts[1 + 7 * k], {(own + step) % 280 + 8 for step in (50, 100, 150, 200)}))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {row.component_id for row in near_duplicates.near_duplicates(docs, 85).collect()} == {0}
