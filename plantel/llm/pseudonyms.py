@@ -8,6 +8,10 @@ date, and letters, digits and separators stay in their places.  The same key
 maps equal values to equal pseudonyms, so they stay linked across documents,
 and different values of a format never meet.
 
+A match that fails its check may have taken in what follows the value, such as
+a card's expiry date: shorter spans are tried, then the other kinds, then later
+starts within it.
+
 Null texts stay null; texts without personal data come back unchanged.  All
 other columns of the input are kept as they are.
 """
@@ -148,19 +152,45 @@ _FOUND = re.compile(r"(?<![\w.+-])(?:(?<!\d)|(?=\+))(?:" + "|".join(f"(?P<{kind}
 _MAY_HOLD = re.compile(r"[0-9@=:]")
 
 
+# Kinds that may take in a word or number that follows them.
+_GREEDY = {"iban", "card"}
+_ALONE = {kind: re.compile(pattern + r"(?!\w)") for kind, (pattern, _) in KINDS.items()}
+_SEPARATOR = re.compile(r"[ -](?=[^ -]*$)")
+# Cards are written in groups of four digits or more, apart from the last; columns of small numbers are not.
+_CARD_GROUPS = re.compile(r"(?:\d{4,}[ -]?)+\d*")
+
+
+def _value_at(text: str, match: re.Match, key: bytes, again: bool) -> tuple[int, str] | None:
+    """End and pseudonym of the first valid value where ``match`` starts; ``again`` if it lies within a refused one."""
+    start, kinds = match.start(), list(KINDS)
+    for kind in kinds[kinds.index(match.lastgroup) :]:
+        found, shorter = _ALONE[kind].match(text, start), again
+        while found:
+            if not (shorter and kind == "card") or _CARD_GROUPS.fullmatch(found[0]):
+                new = _pseudonym(kind, found[0], key)
+                if new is not None:
+                    return found.end(), new
+            cut = _SEPARATOR.search(found[0]) if kind in _GREEDY else None
+            found, shorter = cut and _ALONE[kind].match(text, start, start + cut.start()), True
+    return None
+
+
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with its personal data replaced, and the number of values replaced."""
     if not _MAY_HOLD.search(text):
         return text, 0
-    replaced = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal replaced
-        new = _pseudonym(match.lastgroup, match[0], key)
-        replaced += new is not None
-        return match[0] if new is None else new
-
-    return _FOUND.sub(replace, text), replaced
+    parts, done, replaced, refused = [], 0, 0, 0
+    match = _FOUND.search(text)
+    while match:
+        value = _value_at(text, match, key, match.start() < refused)
+        if value:
+            parts += text[done : match.start()], value[1]
+            done = after = value[0]
+            replaced += 1
+        else:
+            refused, after = max(refused, match.end()), match.start() + 1
+        match = _FOUND.search(text, after)
+    return "".join(parts) + text[done:], replaced
 
 
 @lru_cache(maxsize=65_536)

@@ -189,3 +189,26 @@ def test_copies_of_lightly_edited_copies_join_a_large_group(spark):
         texts.append(edited(texts[1 + 7 * k], {(own + step) % 280 + 8 for step in (50, 100, 150, 200)}))
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     assert {row.component_id for row in near_duplicates.near_duplicates(docs, 85).collect()} == {0}
+
+
+@pytest.mark.parametrize(
+    "value, after",
+    [("4539 1488 0343 6467", " 12/26"), ("4539 1488 0343 6467", " 124"), ("ES91 2100 0418 4502 0005 1332", " EUR"), ("555-123-4567", " 1234")],
+)
+def test_values_are_found_before_other_words_and_numbers(value, after):
+    # Made-up personal data.
+    changed, n = pseudonyms.pseudonymise_text(f"Paid with {value}{after}.", b"key")
+    assert n == 1 and value not in changed and changed.endswith(after + ".")
+    assert pseudonyms.pseudonymise_text(f"Paid with {value}.", b"key")[0] == changed.removesuffix(after + ".") + "."
+
+
+def test_a_card_after_a_number_is_found():
+    # Made-up personal data.
+    changed, n = pseudonyms.pseudonymise_text("Order 12 4539 1488 0343 6467", b"key")
+    assert n == 1 and changed.startswith("Order 12 ") and "6467" not in changed
+
+
+def test_a_card_whose_code_completes_a_longer_valid_number_is_replaced_with_it():
+    # Made-up personal data.
+    changed, n = pseudonyms.pseudonymise_text("Paid with 4539 1488 0343 6467 123.", b"key")
+    assert n == 1 and "4539 1488 0343 6467" not in changed
