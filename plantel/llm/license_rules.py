@@ -143,6 +143,67 @@ cc-by-nd         creative commons attribution no ?deriv(ative)?s?( [1-4] [05])?
 cc-by-sa         creative commons attribution share ?alike( [1-4] [05])?
 cc-by            creative commons attribution( [1-4] [05])?
 cc               creative commons
+apache-2.0       apache (v|version )?2( 0)?
+apache-2.0       apache license v2( 0)?
+gpl-3.0          gpl (v|version )?3( 0)?( only| or later)?
+gpl-2.0          gpl (v|version )?2( 0)?( only| or later)?
+gpl-1.0          gpl (v|version )?1( 0)?( only| or later)?
+gpl-3.0          gplv3( 0)?
+gpl-2.0          gplv2( 0)?
+lgpl-3.0         lgpl (v|version )?3( 0)?( only| or later)?
+lgpl-2.1         lgpl (v|version )?2 1( only| or later)?
+lgpl-2.0         lgpl (v|version )?2( 0)?( only| or later)?
+lgpl-3.0         lgplv3( 0)?
+lgpl-2.1         lgplv2 1
+lgpl-2.0         lgplv2( 0)?
+agpl-3.0         agpl (v|version )?3( 0)?( only| or later)?
+agpl-3.0         agplv3( 0)?
+gfdl             gfdl 1 [123]( only| or later)?
+mpl-2.0          mpl (v|version )?2( 0)?
+mpl-1.1          mpl (v|version )?1 1
+epl-2.0          epl (v|version )?2( 0)?
+epl-1.0          epl (v|version )?1( 0)?
+eupl             eupl (v|version )?1 [012]
+"""
+
+# Identifiers and short names that are common words or say little on their own: they count in a notice only.
+SHORT_NAMES = """
+mit              mit
+mit-0            mit 0
+x11              x11
+apache           apache
+gpl              (gnu )?gpl
+lgpl             (gnu )?lgpl
+agpl-3.0         (gnu )?agpl
+bsd              bsd
+isc              isc
+zlib             zlib
+boost-1.0        bsl 1 0
+mpl              mpl
+epl              epl
+cddl             cddl( 1 [01])?
+cpl-1.0          cpl 1 0
+artistic-2.0     artistic 2 0
+artistic         artistic 1 0
+python-2.0       (python|psf) 2 0
+php              php 3 01?
+ruby             ruby
+postgresql       postgresql
+openssl          openssl
+ofl-1.1          ofl 1 1
+odbl             odbl 1 0
+odc-by           odc by 1 0
+cdla             cdla (permissive|sharing) [12] 0
+ogl              ogl uk [123] 0
+ms-pl            ms pl
+ms-rl            ms rl
+ncsa             ncsa
+afl-3.0          afl 3 0
+osl-3.0          osl 3 0
+elastic-2.0      elastic 2 0
+sspl-1.0         sspl 1 0
+busl-1.1         busl 1 1
+polyform         polyform (noncommercial|small business|strict) 1 0 0
 """
 
 # How a notice refers to a licence by name, longest first.
@@ -153,14 +214,16 @@ NOTICES = (
     "available under (the )?(terms of )?(the )?{}",
     "subject to (the )?(terms of )?(the )?{}",
     "spdx license identifier {}",
+    "license {}",
     "{}",
 )
+SHORT_NOTICES = tuple(notice for notice in NOTICES if notice.startswith(("license", "released", "distributed", "spdx")))
 
 # Every rule needs one of these in the lower-case text; the others are not searched.
 PREFILTER = (
     "licens", "licenc", "copyright", "domain", "reserved", "permission", "permitted", "redistribut", "creative",
     "cc by", "cc-by", "cc0", "gnu", "clause", "software", "verbatim", "prohibited", "proprietary", "reproduced",
-    "contributors", "program",
+    "contributors", "program", "gpl", "apache", "gfdl", "mpl", "epl", "eupl", "released under", "distributed under",
 )
 
 
@@ -169,9 +232,10 @@ def _entries(table: str) -> list[tuple[str, str]]:
 
 
 def license_rules() -> list[Rule]:
-    """All rules, in order of priority: sentences, then names within each form of notice."""
+    """All rules, in order of priority: sentences, names within each form of notice, then short names in theirs."""
     named = ((label, notice.format(f"({name})")) for notice in NOTICES for label, name in _entries(NAMES))
+    short = ((label, notice.format(f"({name})")) for notice in SHORT_NOTICES for label, name in _entries(SHORT_NAMES))
     rules = []
-    for priority, (label, pattern) in enumerate(chain(_entries(SENTENCES), named)):
+    for priority, (label, pattern) in enumerate(chain(_entries(SENTENCES), named, short)):
         rules.append(Rule(priority, label, pattern.lstrip("(").partition(" ")[0].rstrip(")(?").partition("(")[0], pattern))
     return rules

@@ -212,3 +212,17 @@ def test_a_card_whose_code_completes_a_longer_valid_number_is_replaced_with_it()
     # Made-up personal data.
     changed, n = pseudonyms.pseudonymise_text("Paid with 4539 1488 0343 6467 123.", b"key")
     assert n == 1 and "4539 1488 0343 6467" not in changed
+
+
+def test_short_licence_notices(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "Licensed under Apache 2.0": "apache-2.0", "GPLv3": "gpl-3.0",
+        "Licensed under the Apache License v2.0": "apache,apache-2.0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0", "License: GPL-2.0-or-later": "gpl-2.0", "Released under the GPL": "gpl",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1", "AGPLv3": "agpl-3.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause", "License: BSD": "bsd",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: MPL-2.0": "mpl-2.0", "SPDX-License-Identifier: EPL-2.0": "epl-2.0", "SPDX-License-Identifier: Zlib": "zlib",
+        "SPDX-License-Identifier: BSL-1.0": "boost-1.0", "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa", "SPDX-License-Identifier: CC0-1.0": "cc0-1.0", "SPDX-License-Identifier: Unlicense": "unlicense",
+        "SPDX-License-Identifier: Artistic-2.0": "artistic-2.0", "SPDX-License-Identifier: PostgreSQL": "postgresql", "SPDX-License-Identifier: OFL-1.1": "ofl-1.1", "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: CDDL-1.0": "cddl", "SPDX-License-Identifier: MS-PL": "ms-pl", "SPDX-License-Identifier: EUPL-1.2": "eupl", "Studied at MIT, wrote Ruby": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert {list(notices)[r.doc_id]: r.labels for r in licenses.find_licenses(docs).collect()} == notices
