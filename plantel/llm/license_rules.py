@@ -22,6 +22,9 @@ class Rule(NamedTuple):
 # Phrases whose labels always stand.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# The most words that "..." stands for in a sentence.
+GAP_WORDS = 60
+
 # Sentences that identify a licence text or notice.
 SENTENCES = """
 mit            permission is hereby granted free of charge to any person obtaining a copy
@@ -30,7 +33,7 @@ historical     permission to use copy modify and distribute this software and it
 bsd-source     redistribution and use in source and binary forms
 bsd            redistributions of source code must retain the above copyright notice
 bsd            redistributions in binary form must reproduce the above copyright notice
-bsd-3-clause   neither the name of .* nor the names of its contributors
+bsd-3-clause   neither the name of ... nor the names of its contributors
 bsd-4-clause   all advertising materials mentioning features or use of this software
 apache-2.0     licensed to the apache software foundation asf under one or more
 apache-2.0     unless required by applicable law or agreed to in writing software
@@ -54,7 +57,7 @@ public-domain  this (work|file|software) is in the public domain
 public-domain  released into the public domain
 public-domain  dedicated to the public domain
 proprietary    all rights reserved
-proprietary    unauthorized (copying|reproduction|use|distribution) .*prohibited
+proprietary    unauthorized (copying|reproduction|use|distribution) ... prohibited
 proprietary    no part of this (publication|book|document) may be reproduced
 proprietary    confidential and proprietary
 """
@@ -227,15 +230,23 @@ PREFILTER = (
 )
 
 
+_GAP = f"([^ ]+ ){{0,{GAP_WORDS}}}?"
+
+
 def _entries(table: str) -> list[tuple[str, str]]:
     return [tuple(line.split(None, 1)) for line in table.strip().splitlines()]
 
 
+def most_words(rules: list[Rule]) -> int:
+    """No rule matches more words than this."""
+    return max(len(rule.pattern.split(" ")) + GAP_WORDS * (_GAP in rule.pattern) for rule in rules)
+
+
 def license_rules() -> list[Rule]:
     """All rules, in order of priority: sentences, names within each form of notice, then short names in theirs."""
     named = ((label, notice.format(f"({name})")) for notice in NOTICES for label, name in _entries(NAMES))
     short = ((label, notice.format(f"({name})")) for notice in SHORT_NOTICES for label, name in _entries(SHORT_NAMES))
     rules = []
     for priority, (label, pattern) in enumerate(chain(_entries(SENTENCES), named, short)):
-        rules.append(Rule(priority, label, pattern.lstrip("(").partition(" ")[0].rstrip(")(?").partition("(")[0], pattern))
+        rules.append(Rule(priority, label, pattern.lstrip("(").partition(" ")[0].rstrip(")(?").partition("(")[0], pattern.replace("... ", _GAP)))
     return rules

@@ -20,14 +20,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantel.llm.license_rules import BASE_PHRASES, PREFILTER, license_rules
+from plantel.llm.license_rules import BASE_PHRASES, PREFILTER, license_rules, most_words
 from plantel.session import cut_lineage
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-# No rule spans more words than this.
-WINDOW_WORDS = 24
-
 
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
@@ -64,7 +61,7 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
         .select("row", words_of(lowered).alias("words"))
         .select("row", "words", F.posexplode("words").alias("start", "keyword"))
         .filter(F.array_contains(keywords, F.col("keyword")))
-        .select("row", "start", "keyword", F.array_join(F.slice("words", F.col("start") + 1, WINDOW_WORDS), " ").alias("ahead"))
+        .select("row", "start", "keyword", F.array_join(F.slice("words", F.col("start") + 1, most_words(license_rules())), " ").alias("ahead"))
     )
     found = (
         places.join(F.broadcast(spark.range(1).select(F.inline(listed))), "keyword")

@@ -226,3 +226,10 @@ def test_short_licence_notices(spark):
     }
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     assert {list(notices)[r.doc_id]: r.labels for r in licenses.find_licenses(docs).collect()} == notices
+
+
+def test_licence_sentences_with_long_clauses(spark):
+    clause = "example " * 50
+    texts = [f"Neither the name of {clause}nor the names of its contributors", f"Unauthorized copying of {clause}is prohibited"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(docs).collect()} == {0: "bsd-3-clause", 1: "proprietary"}
