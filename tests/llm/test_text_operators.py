@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from plantel.llm import bpe_tree, embedding_links, host_quality, language_id, licenses, near_duplicates, packing, pitman_yor, pseudonyms, token_counts
 from plantel.llm.components import connected_components
 from plantel.llm.vocabularies import byte_bpe, piece_model, vocabulary_file
@@ -233,3 +234,8 @@ def test_licence_sentences_with_long_clauses(spark):
     texts = [f"Neither the name of {clause}nor the names of its contributors", f"Unauthorized copying of {clause}is prohibited"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.labels for r in licenses.find_licenses(docs).collect()} == {0: "bsd-3-clause", 1: "proprietary"}
+
+
+def test_pipeline_keeps_one_row_of_a_repeated_document(spark):
+    docs = spark.createDataFrame([(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
