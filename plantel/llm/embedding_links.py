@@ -78,7 +78,7 @@ def _prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             good = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
             for row, vector in zip(rows[good], vectors[good] + 0.0):
                 if labels[row] is not None:
-                    prints[row] = blake2b(vector.tobytes(), key=labels[row].encode()[:64], digest_size=16).digest()
+                    prints[row] = blake2b(vector.tobytes(), key=blake2b(labels[row].encode()).digest(), digest_size=16).digest()
         yield batch.append_column("print", pa.array(prints, pa.binary()))
 
 

@@ -239,3 +239,9 @@ def test_licence_sentences_with_long_clauses(spark):
 def test_pipeline_keeps_one_row_of_a_repeated_document(spark):
     docs = spark.createDataFrame([(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (3, "another text")], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [1, 3]
+
+
+def test_equal_vectors_with_long_labels_link_within_their_label_only(spark):
+    rows = [(i, [1.0, 2.0], "x" * 64 + end) for i, end in enumerate("aab")]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), 0.98).collect()
+    assert {r.vec_id: r.n_links for r in got} == {0: 1, 1: 1, 2: 0}
