@@ -14,13 +14,18 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantel.llm import bpe_tree, embedding_links, host_quality, language_id, licenses, near_duplicates, packing, pitman_yor, pseudonyms, token_counts
+from plantel.llm import bpe_tree, embedding_links, host_quality, language_id, licenses, middle_filling, near_duplicates, packing, pitman_yor, pseudonyms, repeated_passages, token_counts, whitening
 from plantel.llm.vocabularies import vocabulary_file
 
 TOKEN_LIMIT = 4096
 # Documents are near duplicates from this overlap of their five-word shingles.
 DUPLICATE_PERCENT = 85
 LEAST_COSINE = 0.98
+# Seed of the cuts when middles are moved.
+MIDDLE_SEED = "1"
+COMPONENTS = 16
+# Words in a passage that counts as repeated.
+PASSAGE_WORDS = 50
 # Ids that the packed data uses: the marker inside texts, and the end of every document.
 END_OF_TEXT_ID = 50256
 SEPARATOR_ID = 1
@@ -91,3 +96,23 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every text; one fold in seven is held out of training."""
     scored = pitman_yor.score_texts(documents(spark, folder), fold("doc_id", 7) != 2)
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middle_filling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts with their middles moved to the end, and the texts rebuilt from that, as digests."""
+    moved = middle_filling.restore_texts(middle_filling.move_middles(documents(spark, folder), MIDDLE_SEED))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"), F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along the main components of their whitened space, one row per vector and component."""
+    return whitening.whiten(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), COMPONENTS)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts without the passages that an earlier document holds, as digests."""
+    left = repeated_passages.remove_repeated_passages(documents(spark, folder), PASSAGE_WORDS)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -77,6 +77,14 @@ class Texts:
         return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[start:end]``, the same wherever the run stands."""
+    power, inverse = _powers_up_to(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def texts_of(column: pa.Array, lower: bool = False) -> Texts:
     """The texts of a string column; ``lower`` turns A-Z into a-z."""
     column = column.cast(pa.large_string()).fill_null("")
