@@ -26,7 +26,7 @@ gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,8 @@ STEPS_PER_UNIT = 64
 SHIFT = 1_000_000
 # Grid values must leave room for their sums.
 LARGEST = 2.0**40
+# Vectors in a block.
+BLOCK_ROWS = 4096
 # Part of a vector's length that rounding may leave where there should be nothing.
 ROUNDING = 1e-13
 # Deviations below this share of the largest one are rounding, not variation.
@@ -75,20 +77,33 @@ def centred(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
     return (x - whole) - (sums - whole * n) / n
 
 
-def _sums_over(rows: DataFrame, measure, size: int) -> np.ndarray:
-    """Add up ``measure(x)``, an array of ``size`` numbers, over all tasks' matrices."""
+def in_blocks(points: DataFrame) -> DataFrame:
+    """Vectors ``x`` packed many to a row, as every pass over them reads them whole."""
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [matrix(batch.column("x").slice(start, BLOCK_ROWS)).tobytes() for start in range(0, batch.num_rows, BLOCK_ROWS)]
+            yield pa.RecordBatch.from_pydict({"block": pa.array(blocks, pa.binary())})
+
+    return points.select("x").mapInArrow(packed, "block binary")
+
+
+def _sums_over(blocks: DataFrame, length: int, measure: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> dict[int, object]:
+    """Add up ``measure(x)``, an array of numbers, over the matrices of all blocks; results by place in the array."""
 
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
         for batch in batches:
             if batch.num_rows:
-                total += measure(matrix(batch.column("x"))).ravel()
-        yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(size), pa.int32()), "value": total})
+                total = sum(measure(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, length)) for block in batch.column("block")).ravel()
+                yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(total)), pa.int32()), "value": total})
+
+    value = "double" if kind == "double" else "long"
+    table = blocks.mapInArrow(partial, f"place int, value {value}").groupBy("place").agg(F.sum(F.col("value").cast(kind)).alias("value")).toArrow()
+    return dict(zip(table.column("place").to_pylist(), table.column("value").to_pylist()))
+
 
-    table = rows.select("x").mapInArrow(partial, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    out = np.zeros(size)
-    out[table.column("place").to_numpy()] = table.column("value").to_numpy()
-    return out
+def _in_order(sums: dict[int, float]) -> np.ndarray:
+    return np.array([sums[place] for place in range(len(sums))])
 
 
 def _free_of(vector: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
@@ -99,7 +114,7 @@ def _free_of(vector: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
     return vector
 
 
-def bidiagonalise(products, length: int) -> tuple[np.ndarray, np.ndarray]:
+def bidiagonalise(products: Callable[[np.ndarray], np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Right vectors V (columns) and upper bidiagonal B with X V = U B for orthonormal U; X maps all else to nothing.
 
     ``products(w)`` returns X'(Xw) for a combination ``w`` of columns, followed by the square of Xw's length.
@@ -143,13 +158,13 @@ def bidiagonalise(products, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(right).reshape(-1, length).T, b[: len(right), : len(right)]
 
 
-def fit_whitening(points: DataFrame, length: int) -> Whitening | None:
-    """Fit on ``points``: distinct grid vectors ``x`` of one ``length``."""
-    exact = points.select(F.posexplode("x").alias("place", "value")).groupBy("place").agg(F.sum(F.col("value").cast("decimal(20,0)")).alias("s"), F.count("*").alias("n"))
-    found = exact.orderBy("place").collect()
-    if not found or found[0].n < 2:
+def fit_whitening(blocks: DataFrame, length: int) -> Whitening | None:
+    """Fit on ``blocks`` of distinct grid vectors of one ``length``; None if they do not vary."""
+    totals = _sums_over(blocks, length, lambda x: np.append(x.sum(axis=0), len(x)), "decimal(38,0)")
+    if not totals:
         return None
-    n, sums = found[0].n, np.array([int(row.s) for row in found])
+    *sums, n = (int(totals[place]) for place in range(length + 1))
+    sums = np.array(sums)
 
     def products(w: np.ndarray) -> np.ndarray:
         def image(x: np.ndarray) -> np.ndarray:
@@ -157,7 +172,7 @@ def fit_whitening(points: DataFrame, length: int) -> Whitening | None:
             left = rows @ w
             return np.append(rows.T @ left, left @ left)
 
-        return _sums_over(points, image, length + 1)
+        return _in_order(_sums_over(blocks, length, image))
 
     right, b = bidiagonalise(products, length)
     if not len(b):
@@ -185,7 +200,7 @@ def whiten(vectors: DataFrame, components: int, vec_id: str = "vec_id", embeddin
     if usual is None:
         return spark.createDataFrame([], schema)
     rows = rows.filter(F.size("x") == usual.length)
-    points = cut_lineage(rows.select("x").distinct(), spark, "distinct-vectors")
+    points = cut_lineage(in_blocks(rows.select("x").distinct()), spark, "distinct-vectors")
     fitted = fit_whitening(points, usual.length)
     if fitted is None:
         return spark.createDataFrame([], schema)
@@ -194,7 +209,7 @@ def whiten(vectors: DataFrame, components: int, vec_id: str = "vec_id", embeddin
     kept = min(components, len(fitted.deviations))
     scaled = fitted.components[:, :kept] / fitted.deviations[:kept]
     shares = fitted.explained[:kept]
-    covariance = _sums_over(points, lambda x: (z := centred(x, n, sums) @ scaled).T @ z, kept * kept) / n
+    covariance = _in_order(_sums_over(points, usual.length, lambda x: (z := centred(x, n, sums) @ scaled).T @ z)) / n
     error = float(np.abs(covariance - np.eye(kept).ravel()).max())
     whole, rest = sums // n, sums - sums // n * n
 
