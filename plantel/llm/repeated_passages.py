@@ -154,14 +154,17 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     runs = cut_lineage(repeated_runs(docs, width), spark, "passage-runs")
     owners = cut_lineage(runs.groupBy(*RUN).agg(F.min("doc_id").alias("owner")), spark, "passage-owners")
 
-    # Different runs with one anchor: take one of each apart.
-    parting = owners.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Different runs with one anchor: take one of each apart.  What gets joined is stored
+    # first, as Spark splits a crowded key only where both sides come straight from tables.
+    parting = cut_lineage(owners.groupBy("anchor").count().filter("count > 1").select("anchor"), spark, "passage-anchors")
     models = runs.join(owners.join(parting, "anchor", "left_semi").withColumnRenamed("owner", "doc_id"), [*RUN, "doc_id"])
     windows = cut_lineage(models.select(*RUN, "doc_id", F.posexplode("windows").alias("step", "window")), spark, "passage-windows")
     held = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).filter("owner < last")
+    held = cut_lineage(held.drop("last"), spark, "passage-shared")
     parts = windows.join(held, ["anchor", "window"]).filter("owner < doc_id").groupBy(*RUN).agg(F.collect_set("step").alias("steps"))
 
-    judged = runs.select(*DOCUMENT, *RUN, "start", "length").join(owners.join(parts, RUN, "left"), RUN)
+    verdicts = cut_lineage(owners.join(parts, RUN, "left"), spark, "passage-verdicts")
+    judged = runs.select(*DOCUMENT, *RUN, "start", "length").join(verdicts, RUN)
     whole = judged.filter("owner < doc_id").select(*DOCUMENT, "start", "length")
     part = judged.filter("owner = doc_id").select(*DOCUMENT, F.explode(F.transform("steps", lambda step: F.col("start") + step)).alias("start"), F.lit(1).alias("length"))
     return whole.unionByName(part).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "length")).alias("repeated"))
