@@ -16,10 +16,12 @@ from plantel.operators import report as R
 from plantel.operators import stats as S
 from plantel.plans import chosen_numbers as C
 from plantel.plans import delivery_load as L
+from plantel.plans import growing_roster as W
 from plantel.plans import registration as G
-from plantel.schema import DEFAULT_CUTOFF
+from plantel.schema import DEFAULT_CUTOFF, PLAYER_FIELDS
 from plantel.sources import delivery as V
 from plantel.sources import export as X
+from plantel.sources.roster_store import RosterStore
 from plantel.sources.tables import read_csv_lines, read_numbers, read_players, read_positions
 from plantel.session import cut_lineage, work_folder
 
@@ -264,6 +266,32 @@ def migrate_roster(spark: SparkSession, folder: str) -> DataFrame:
     return C.migrate_roster(spark, _p(spark, folder), _n(spark, folder), _pos(spark, folder))
 
 
+def _new_store(spark: SparkSession) -> RosterStore:
+    """An empty roster in a folder of this run."""
+    return RosterStore(spark, work_folder(spark, "plantilla-creciente"))
+
+
+def register_with_chosen_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster after all batches, whose players may choose their shirt number."""
+    roster = W.register_with_chosen_numbers(_new_store(spark), _p(spark, folder), _n(spark, folder), _pos(spark, folder), "lotes")
+    return roster.select("seq", "nombre", "equipo", "lote", "dorsal", "elegido")
+
+
+def load_csv_into_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster after all batches and then all CSV files."""
+    store = _new_store(spark)
+    W.register_lotes(store, _p(spark, folder), _pos(spark, folder), "1-lotes")
+    roster = W.load_csv_into_roster(store, _lines(spark, folder), _pos(spark, folder), "2-archivos")
+    return roster.select(*PLAYER_FIELDS, "dorsal", "archivo")
+
+
+def recover_rejected_lotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the rejected batches, with the number it got on its own or the reasons why it stays out."""
+    store = _new_store(spark)
+    W.register_lotes(store, _p(spark, folder), _pos(spark, folder), "1-lotes")
+    return W.recover_rejected_lotes(store, _p(spark, folder), _pos(spark, folder), "2-recuperados")
+
+
 def registration_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Every reason each rejected batch was turned away: (lote, seq, motivo)."""
     reg = G.register_batches(spark, _p(spark, folder), _pos(spark, folder))

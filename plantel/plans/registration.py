@@ -30,12 +30,13 @@ that stood before each of them, so that every reason is listed with its row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantel.operators.choices import choice_flags, lacking_rows, number_choosing_rows
 from plantel.operators.numbering import number_rows, position_preferences
 from plantel.operators.quality import RECORD_FIELDS, violations, with_repeat_flag
 from plantel.operators.report import player_report, write_report
@@ -69,16 +70,15 @@ class Roster:
 
 
 def _free_counts(rows: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Add ``_fpref`` (free numbers of the pool) and ``_ffb`` (free 13..99) per row."""
+    """Add ``_held`` (numbers taken in the team), ``_fpref`` (free ones of the pool) and ``_ffb`` (free 13..99) per row."""
+    nothing = F.array().cast("array<int>")
     if held is None:
-        return rows.withColumn("_fpref", F.size("preferidos")).withColumn("_ffb", F.lit(FALLBACK_COUNT))
-    h = F.coalesce(F.col("_h"), F.array().cast("array<int>"))
-    out = rows.join(held.select("equipo", F.col("held").alias("_h")), "equipo", "left")
+        return rows.withColumn("_held", nothing).withColumn("_fpref", F.size("preferidos")).withColumn("_ffb", F.lit(FALLBACK_COUNT))
+    h = F.coalesce("_held", nothing)
+    out = rows.join(held.select("equipo", F.col("held").alias("_held")), "equipo", "left").withColumn("_held", h)
     return out.withColumn(
-        "_fpref", F.size(F.filter("preferidos", lambda x: ~F.array_contains(h, x)))
-    ).withColumn(
-        "_ffb", F.lit(FALLBACK_COUNT) - F.size(F.filter(h, lambda x: x >= FALLBACK_FIRST))
-    ).drop("_h")
+        "_fpref", F.size(F.filter("preferidos", lambda x: ~F.array_contains("_held", x)))
+    ).withColumn("_ffb", F.lit(FALLBACK_COUNT) - F.size(F.filter("_held", lambda x: x >= FALLBACK_FIRST)))
 
 
 def _in_dispute(rows: DataFrame, live: DataFrame, unit: str, group: str, crowded: Column) -> DataFrame:
@@ -156,11 +156,33 @@ def _name_flags(named: DataFrame, unit: str) -> DataFrame:
     )
 
 
-def _decide(prepared: DataFrame, status: DataFrame, unit: str, row_order: str, job: str) -> tuple[DataFrame, int]:
+@dataclass(frozen=True)
+class Numbering:
+    """A way to give numbers, as three functions of ``teamed`` rows.
+
+    More players in a team must never leave a later row better off.
+    """
+
+    flags: Callable[[DataFrame, str, str], DataFrame]
+    lacking: Callable[[DataFrame, DataFrame, str, str], DataFrame]
+    number: Callable[[DataFrame, Sequence[str], str, DataFrame | None], DataFrame]
+    columns: Sequence[str] = ()  # what it reads besides team, preferences and order
+
+
+BY_POSITION = Numbering(
+    _number_flags, _without_number, lambda rows, key, row_order, held: number_rows(rows, list(key), ["_uord", row_order], held=held)
+)
+# Choices first, then by position: rows carry ``elegibles``, their own choices in ascending order.
+BY_CHOICE = Numbering(
+    choice_flags, lacking_rows, lambda rows, key, row_order, held: number_choosing_rows(rows, row_order), ("elegibles", "_held")
+)
+
+
+def _decide(prepared: DataFrame, status: DataFrame, unit: str, row_order: str, job: str, numbering: Numbering) -> tuple[DataFrame, int]:
     """The final verdict of every unit, and the waves it took."""
     spark = prepared.sparkSession
     named = prepared.filter("nombre IS NOT NULL").select(unit, "_uord", "nombre")
-    teamed = prepared.filter("equipo IS NOT NULL").select(unit, "_uord", row_order, *POOL, "_fpref", "_ffb")
+    teamed = prepared.filter("equipo IS NOT NULL").select(unit, "_uord", row_order, *POOL, "_fpref", "_ffb", *numbering.columns)
     flags = ["_name_rej", "_name_risk", "_num_rej", "_num_risk"]
     waves = 0
     while True:
@@ -178,7 +200,7 @@ def _decide(prepared: DataFrame, status: DataFrame, unit: str, row_order: str, j
             _in_dispute(teamed.drop("_acc"), live, unit, "equipo", F.count("*") > F.min("_ffb")), spark, f"{job}-equipos"
         )
         found = status.join(_name_flags(named, unit), unit, "left").join(
-            _number_flags(teamed, unit, row_order), unit, "left"
+            numbering.flags(teamed, unit, row_order), unit, "left"
         ).fillna(False, subset=flags)
         state = (
             F.when(F.col("estado") != UNDECIDED, F.col("estado"))
@@ -200,6 +222,7 @@ def register_units(
     roster: Roster | None = None,
     job: str = "registro",
     carry: Sequence[str] = (),
+    numbering: Numbering = BY_POSITION,
 ) -> Registration:
     """Decide every unit and number the accepted rows.
 
@@ -208,14 +231,16 @@ def register_units(
     ``preferidos``.  ``bad_rows`` lists rows that make their unit fail whatever
     the roster (rule violations, broken lines), as ``(unit, row_order, motivo)``.
     ``carry`` names further columns kept on the numbered roster rows.
+    ``numbering`` says who gets which number.
     """
     # Units compare by their ordering columns, packed in one struct.
     extra = [F.min(c).alias(c) for c in unit_order if c != unit]
     units = rows.groupBy(unit).agg(*extra) if extra else rows.select(unit).distinct()
     units = units.select(unit, F.struct(*[F.col(c) for c in unit_order]).alias("_uord"))
     held = roster.held if roster else None
-    kept = dict.fromkeys([unit, row_order, *key, "nombre", "equipo", "preferidos", *carry])
-    prepared = cut_lineage(_free_counts(rows.select(*kept), held).join(units, unit), spark, f"{job}-filas")
+    kept = dict.fromkeys([unit, row_order, *key, "nombre", "equipo", "preferidos", *carry, *[c for c in numbering.columns if c in rows.columns]])
+    prepared = _free_counts(rows.select(*kept), held).join(units, unit)
+    prepared = cut_lineage(prepared.drop(*{"_held"} - set(numbering.columns)), spark, f"{job}-filas")
 
     def reason(found: DataFrame, motivo: str) -> DataFrame:
         return found.select(unit, row_order, F.lit(motivo).alias("motivo"))
@@ -230,16 +255,16 @@ def register_units(
     status = prepared.select(unit, "_uord").distinct().join(failed, unit, "left").select(
         unit, "_uord", F.when(F.col("_failed"), REJECTED).otherwise(UNDECIDED).alias("estado")
     )
-    status, waves = _decide(prepared, cut_lineage(status, spark, f"{job}-estado"), unit, row_order, job)
+    status, waves = _decide(prepared, cut_lineage(status, spark, f"{job}-estado"), unit, row_order, job, numbering)
 
     accepted = prepared.join(status.filter(F.col("estado") == ACCEPTED), unit, "left_semi")
     rejected = prepared.join(status.filter(F.col("estado") == REJECTED), unit, "left_semi")
     clashing = rejected.join(accepted.select("nombre", F.col("_uord").alias("_taken")), "nombre").filter("_taken < _uord")
     teamed = rejected.filter("equipo IS NOT NULL")
-    judged = _without_number(teamed, accepted.filter("equipo IS NOT NULL"), unit, row_order)
+    judged = numbering.lacking(teamed, accepted.filter("equipo IS NOT NULL"), unit, row_order)
     numberless = teamed.join(judged.filter("NOT _lacking").select(*key), list(key), "left_anti")
     return Registration(
-        roster=number_rows(accepted, list(key), ["_uord", row_order], held=held),
+        roster=numbering.number(accepted, key, row_order, held),
         verdicts=status,
         rejections=early.unionByName(reason(clashing, "nombre_en_plantilla")).unionByName(reason(numberless, "sin_dorsal")),
         waves=waves,
