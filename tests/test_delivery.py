@@ -134,3 +134,11 @@ def test_export_reads_back_unchanged(spark, folder):
     diff = players.select("seq", *fields).exceptAll(back.select("seq", *fields))
     assert diff.count() == 0
     assert back.filter(F.size("errores") > 0).count() == 0
+
+
+def test_characters_after_a_closing_quote_break_the_line(spark):
+    """Line separators other than the one at the end of a line are text like any other."""
+    texts = ['a;"b"', 'a;"b"\u2028', 'a;"b"\u0085', 'a;"b"\r\r', 'a;b\u2028']
+    lines = spark.createDataFrame([("f", i + 2, text) for i, text in enumerate(texts)], "archivo string, linea long, texto string")
+    got = [r.campos for r in V.csv_split_fields(lines).orderBy("linea").collect()]
+    assert got == [models.split_line(text.removesuffix("\r")) for text in texts] == [["a", "b"], None, None, None, ["a", "b\u2028"]]

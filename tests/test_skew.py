@@ -9,7 +9,10 @@ import pandas as pd
 import pytest
 
 from plantel import jobs
+from plantel.plans.registration import register_batches
 from plantel.reference_sql import all_reference_sql
+from plantel.schema import PLAYER_SCHEMA
+from plantel.sources.tables import read_positions
 from tests import models
 from tests.helpers import duckdb_rows, multiset, spark_rows
 
@@ -37,20 +40,22 @@ def test_skewed_job_matches_reference_sql(spark, skewed_folder, name):
     assert multiset(spark_rows(df)) == multiset(expected)
 
 
-def test_skewed_registration_matches_model(spark, skewed_folder):
-    pos = pd.read_parquet(f"{skewed_folder}/posiciones.parquet")
+def test_skewed_registration_matches_model(spark, small_folder):
+    """Clean deliveries, made up from the records: a team with a third of the rows fills up, and one name keeps coming back."""
+    pos = pd.read_parquet(f"{small_folder}/posiciones.parquet")
     lookup = {r.posicion.lower(): list(r.preferidos) for r in pos.itertuples()}
 
-    def prefs_of(p):
-        return lookup.get(p.strip(" ").lower(), []) if p is not None else []
-
-    p = pd.read_parquet(f"{skewed_folder}/futbolistas.parquet").sort_values("seq")
-    units = []
-    for lote, g in p.groupby("lote", sort=True):
-        rows = g.astype(object).where(g.notna(), None).to_dict("records")
-        for r in rows:
-            r["key"] = r["seq"]
-        units.append((lote, rows))
-    expected = models.register(units, prefs_of, set(pos.posicion))
-    got = {r.seq: r.dorsal for r in jobs.register_players(spark, skewed_folder).collect()}
-    assert got == expected
+    p = pd.read_parquet(f"{small_folder}/futbolistas.parquet").sort_values("seq")
+    p = p.astype(object).where(p.notna(), None).drop_duplicates("nombre")
+    p = p[[not models.record_broken(r, set(pos.posicion)) for r in p.to_dict("records")]].reset_index(drop=True)
+    p["lote"], p["recibido"] = p.index // 80 + 1, None
+    p.loc[p.index % 3 == 0, "equipo"] = "Equipo Masivo"
+    p.loc[p.index % 120 == 1, "nombre"] = "Nombre Repetido"
+    units = [(lote, [r | {"key": r["seq"]} for r in g.to_dict("records")]) for lote, g in p.groupby("lote")]
+    numbers, reasons = models.register(units, lambda position: lookup[position.lower()], set(pos.posicion))
+    assert len(numbers) > 100 and {why for *_, why in reasons} == {"nombre_en_plantilla", "sin_dorsal"}
+
+    players = spark.createDataFrame(list(p[PLAYER_SCHEMA.names].itertuples(index=False, name=None)), PLAYER_SCHEMA)
+    reg = register_batches(spark, players, read_positions(spark, small_folder))
+    assert {r.seq: r.dorsal for r in reg.roster.collect()} == numbers
+    assert sorted(map(tuple, reg.rejections.collect())) == reasons
