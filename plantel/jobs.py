@@ -343,6 +343,11 @@ def csv_load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.csv_load_and_report(spark, _lines(spark, folder), _pos(spark, folder), DEFAULT_CUTOFF)
 
 
+def restore_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered roster after a move through one CSV file."""
+    return L.restore_roster_csv(spark, G.register_players(spark, _p(spark, folder), _pos(spark, folder)), _pos(spark, folder))
+
+
 def export_roster_csv(spark: SparkSession, folder: str) -> DataFrame:
     """CSV line of every record; also writes the lines as CSV files with headers."""
     lines = X.export_lines(_p(spark, folder))

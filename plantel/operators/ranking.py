@@ -45,3 +45,23 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "n", par
 def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "n") -> DataFrame:
     """1-based position within each group (groups are small aggregated rows)."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
+
+# Rows of a group whose totals are added up together.
+CHUNK_ROWS = 100_000
+
+
+def running_total(df: DataFrame, group: Sequence[str], position: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to each row of its group, in order of the whole number ``position``.
+
+    A group may be larger than a task should hold: it is cut into chunks of
+    neighbouring positions, and each chunk starts from the sum of those
+    before it.
+    """
+    df = df.withColumn("_chunk", F.floor(F.col(position) / CHUNK_ROWS)).withColumn("_value", value)
+    totals = df.groupBy(*group, "_chunk").agg(F.sum("_value").alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*group, "_chunk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(*group, "_chunk").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = df.join(starts, [*group, "_chunk"])
+    return out.withColumn(name, F.col("_start") + F.sum("_value").over(within)).drop("_chunk", "_value", "_start")

@@ -7,17 +7,19 @@ delivery reader gives back exactly the same values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantel.functions.delimited import quote_field
-from plantel.schema import CSV_HEADER
+from plantel.schema import CSV_HEADER, PLAYER_FIELDS
 
 TEXT_FIELDS = {"nombre", "posicion", "pie", "equipo_anterior", "equipo"}
 
 
-def export_lines(players: DataFrame) -> DataFrame:
-    """(seq, line): one CSV line per player record."""
+def csv_line() -> Column:
+    """A player record as CSV text."""
     def field(name: str):
         c = F.col(name)
         if name in TEXT_FIELDS:
@@ -26,8 +28,23 @@ def export_lines(players: DataFrame) -> DataFrame:
             return F.coalesce(F.date_format(c, "dd/MM/yyyy"), F.lit(""))
         return F.coalesce(c.cast("string"), F.lit(""))
 
-    names = ["nombre", "posicion", "edad", "altura", "pie", "fichado", "equipo_anterior", "valor_mercado", "equipo"]
-    return players.select("seq", F.concat_ws(";", *[field(n) for n in names]).alias("line"))
+    return F.concat_ws(";", *[field(n) for n in PLAYER_FIELDS])
+
+
+def export_lines(players: DataFrame) -> DataFrame:
+    """(seq, line): one CSV line per player record."""
+    return players.select("seq", csv_line().alias("line"))
+
+
+def write_csv_file(players: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write all records into one file in the new folder ``path``, in ``order`` and under a header.
+
+    One file has one writer.  It sorts on disk, so memory stays bounded, but
+    ``write_csv_files`` is faster where several files will do.
+    """
+    body = players.select(F.lit(1).alias("_kind"), *order, csv_line().alias("line"))
+    header = players.sparkSession.range(1).select(F.lit(0).alias("_kind"), *[F.lit(None).cast(body.schema[c].dataType).alias(c) for c in order], F.lit(CSV_HEADER).alias("line"))
+    header.unionByName(body).repartition(1).sortWithinPartitions("_kind", *order).select("line").write.text(path)
 
 
 def write_csv_files(lines: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
