@@ -114,7 +114,7 @@ def host_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", strict_rate: float = STRICT_HOST_RATE) -> DataFrame:
+def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", strict_rate: float = STRICT_HOST_RATE, min_words: int = MIN_WORDS) -> DataFrame:
     """Measures and verdict of every document: ``doc_id``, the measures, ``base_failed``, ``kept``."""
     n_words = F.greatest("n_words", F.lit(1))
     word_length = F.col("word_chars") / n_words
@@ -127,7 +127,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     rows = cut_lineage(
         measured(docs, doc_id, text, host)
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
+        .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
         .withColumn("n_broken_rules", reduce(add, (rule.cast("int") for rule in broken.values()))),
         spark,
         "quality-measures",

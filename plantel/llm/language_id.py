@@ -17,8 +17,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantel.llm.textarrays import Texts, slices, texts_of
@@ -100,21 +101,40 @@ def score_texts(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.
     return best, 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
 
 
+def predictions(model: LanguageModel, batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """Language and score of each ``text``; ``lettered`` tells whether it has a letter."""
+    names = np.array([*model.labels, UNDETERMINED], dtype=object)
+    lettered = np.array(batch.column("lettered").to_pylist(), dtype=bool)
+    best, score = score_texts(model, batch.column("text")) if model.labels else (0, 0.0)
+    told = names[np.where(lettered & bool(model.labels), best, len(model.labels))]
+    return pa.array(told, pa.string()), pa.array(np.where(lettered, score, 0.0), pa.float64())
+
+
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def language_of(model: LanguageModel, spark: SparkSession, text: str = "text") -> Column:
+    """Predicted language and score of each row's text, as a struct of ``lang_pred`` and ``score``."""
+    shipped = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series, lettered: pd.Series) -> pd.DataFrame:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True), pa.array(lettered)], ["text", "lettered"])
+        tables = [pa.Table.from_arrays(predictions(shipped.value, part), ["lang_pred", "score"]) for part in slices([batch])]
+        return pa.concat_tables(tables).to_pandas() if tables else pd.DataFrame({"lang_pred": [], "score": []})
+
+    return predict(F.col(text).cast("string"), has_letter(text))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shipped.value
-        names = np.array([*model.labels, UNDETERMINED], dtype=object)
         for batch in slices(batches):
-            lettered = np.array(batch.column("lettered").to_pylist(), dtype=bool)
-            best, score = score_texts(model, batch.column("text")) if model.labels else (0, 0.0)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "lang_pred": pa.array(names[np.where(lettered & bool(model.labels), best, len(model.labels))], pa.string()),
-                "score": pa.array(np.where(lettered, score, 0.0), pa.float64()),
-            })
+            told, score = predictions(shipped.value, batch)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), told, score], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return rows.withColumn("lettered", has_letter("text")).mapInArrow(predict, "doc_id long, lang_pred string, score double")

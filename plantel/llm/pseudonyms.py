@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
@@ -105,20 +106,30 @@ def _address(text: str, key: bytes) -> str | None:
     return ".".join(map(str, permute(int.from_bytes(parts), 1 << 32, key, "ipv4").to_bytes(4)))
 
 
+@lru_cache(maxsize=4)
+def _days_written(month_width: int, day_width: int) -> list[int]:
+    """All days whose month and day fit fields of these widths; wider fields are padded with a zero."""
+    days = map(dt.date.fromordinal, range(FIRST_DAY, LAST_DAY + 1))
+    return [day.toordinal() for day in days if day.month < 10**month_width and day.day < 10**day_width]
+
+
 def _date(text: str, key: bytes) -> str | None:
-    """Year first, or day first; the field widths are kept."""
+    """Year first, day first, or month first where the day can't be; the field widths are kept."""
     fields = re.split(r"(\D)", text)
-    order = (0, 2, 4) if len(fields[0]) == 4 else (4, 2, 0)
-    try:
-        day = dt.date(*(int(fields[i]) for i in order)).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = dt.date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    for i, value in zip(order, (new.year, new.month, new.day)):
-        fields[i] = str(value).zfill(2)
-    return "".join(fields)
+    for order in [(0, 2, 4)] if len(fields[0]) == 4 else [(4, 2, 0), (4, 0, 2)]:
+        try:
+            day = dt.date(*(int(fields[i]) for i in order)).toordinal()
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        widths = [len(fields[i]) for i in order[1:]]
+        days = _days_written(*widths)
+        new = dt.date.fromordinal(days[permute(bisect_left(days, day), len(days), key, "date" if widths == [2, 2] else f"date{widths}")])
+        for i, value in zip(order, (new.year, new.month, new.day)):
+            fields[i] = str(value).zfill(len(fields[i]))
+        return "".join(fields)
+    return None
 
 
 def _phone(text: str, key: bytes) -> str:
@@ -137,7 +148,8 @@ def _secret(text: str, key: bytes) -> str:
 
 # Kinds of values in the order in which they are tried at a place in the text.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "email": (r"[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", lambda text, key: permute_text(text.rpartition(".")[0], key, "email") + "." + text.rpartition(".")[2]),
+    # The name of an address has 64 characters at most.
+    "email": (r"[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", lambda text, key: permute_text(text.rpartition(".")[0], key, "email") + "." + text.rpartition(".")[2]),
     "secret": (r"(?i:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*[\"']?[\w+/.~-]{6,}", _secret),
     "access_key": (r"(?:AKIA|ASIA)[0-9A-Z]{16}", lambda text, key: text[:4] + permute_text(text[4:], key, "access_key", dict.fromkeys(_UPPER + _DIGITS, _UPPER + _DIGITS))),
     "iban": (r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),

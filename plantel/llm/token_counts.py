@@ -26,6 +26,8 @@ from plantel.llm.vocabularies import piece_model
 TABLE_ENTRIES = 65_536
 TASK_LEADERS = 8_192
 CACHE_ENTRIES = 1_000_000
+# Longer pre-tokens, such as whole sentences in scripts without spaces, rarely come again: they are encoded each time.
+LONGEST_KEPT = 48
 
 _PRE_TOKENS = re.compile(r" *[^ ]+| +").findall
 _SPACE_MARK = "▁"
@@ -50,11 +52,13 @@ class Lengths(dict):
         self.encode = piece_model(model_file).encode
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-            self.update(self.frequent)
         # A lone implied space encodes to the space mark, which the library adds only before text.
-        self[word] = n = len(self.encode(word)) if word else 1
+        n = len(self.encode(word)) if word else 1
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+                self.update(self.frequent)
+            self[word] = n
         return n
 
 
@@ -68,7 +72,7 @@ def frequent_lengths(docs: DataFrame, model_file: bytes) -> dict[str, int]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                counts.update(pre_tokens(text.as_py() or ""))
+                counts.update([word for word in pre_tokens(text.as_py() or "") if len(word) <= LONGEST_KEPT])
                 if len(counts) > CACHE_ENTRIES:
                     counts = Counter(dict(counts.most_common(CACHE_ENTRIES // 4)))
         words, n = zip(*counts.most_common(TASK_LEADERS)) if counts else ((), ())

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -245,3 +246,26 @@ def test_equal_vectors_with_long_labels_link_within_their_label_only(spark):
     rows = [(i, [1.0, 2.0], "x" * 64 + end) for i, end in enumerate("aab")]
     got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), 0.98).collect()
     assert {r.vec_id: r.n_links for r in got} == {0: 1, 1: 1, 2: 0}
+
+
+def test_percent_encoded_text_takes_linear_time():
+    text = "%D0%B0" * 170_000 + " ann@mail.example.com"
+    began = time.perf_counter()
+    changed, n = pseudonyms.pseudonymise_text(text, b"key")
+    assert n == 1 and "ann@" not in changed and time.perf_counter() - began < 10
+
+
+@pytest.mark.parametrize("date", ["12/25/2020", "1/2/1990", "12/5/1990", "1/12/1990", "31.1.2001", "2001-01-31", "05/06/2007"])
+def test_dates_keep_the_width_of_their_fields(date):
+    for key in (b"a", b"b", b"c"):
+        changed, n = pseudonyms.pseudonymise_text(f"Born {date}.", key)
+        assert n == 1 and re.sub(r"\d", "9", changed) == re.sub(r"\d", "9", f"Born {date}.")
+    assert changed != f"Born {date}."
+
+
+def test_long_words_are_counted_but_not_kept(spark):
+    texts = ["漢字" * 40 + str(i) for i in range(300)] * 2 + ["short words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = piece_model(PIECES)
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, PIECES, 4096).collect()} == {i: len(model.encode(t)) for i, t in enumerate(texts)}
+    assert all(len(word) <= token_counts.LONGEST_KEPT for word in token_counts.frequent_lengths(docs, PIECES))
