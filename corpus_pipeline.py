@@ -14,23 +14,34 @@ from plantel.llm import host_quality, jobs, language_id, near_duplicates, packin
 from plantel.llm.vocabularies import vocabulary_file
 from plantel.session import cut_lineage
 
+LEAST_WORDS = 5
 LEAST_LANGUAGE_SCORE = 0.5
 DUPLICATE_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and rule-breaking documents, judged with their hosts."""
-    kept = host_quality.judge_documents(docs).filter("kept").select("doc_id")
+    """Drop repetitive, rule-breaking and nearly empty documents, judged with their hosts.
+
+    Short documents stay: packing puts them together with others.
+    """
+    kept = host_quality.judge_documents(docs, min_words=LEAST_WORDS).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; fill in the language where it is missing."""
-    predicted = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    known = predicted.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    told = known.select("doc_id", F.col("lang_pred").alias("_told")).dropDuplicates(["doc_id"])
-    columns = [F.coalesce("lang", "_told").alias("lang") if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(told, "doc_id").select(*columns)
+    """Drop documents whose language can't be told; fill in the language where it is missing.
+
+    Languages are learned from the documents that name theirs.  If none does,
+    nothing can be told about any document, and all stay.
+    """
+    model = language_id.learn_languages(docs)
+    if not model.labels:
+        return docs
+    told = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the input
+    known = docs.withColumn(told, language_id.language_of(model, spark)).filter(
+        (F.col(told)["lang_pred"] != language_id.UNDETERMINED) & (F.col(told)["score"] >= LEAST_LANGUAGE_SCORE)
+    )
+    return known.withColumn("lang", F.coalesce("lang", F.col(told)["lang_pred"])).select(*[f"`{c}`" for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
