@@ -35,13 +35,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from plantel.operators.choices import choice_flags, lacking_rows, number_choosing_rows
-from plantel.operators.numbering import number_rows, position_preferences
+from plantel.operators.numbering import held_sets, number_rows, position_preferences
 from plantel.operators.quality import RECORD_FIELDS, violations, with_repeat_flag
 from plantel.operators.report import player_report, write_report
-from plantel.schema import FALLBACK_COUNT, FALLBACK_FIRST, MAX_NUMBER
+from plantel.schema import FALLBACK_COUNT, FALLBACK_FIRST, MAX_NUMBER, MIN_NUMBER
 from plantel.session import cut_lineage, work_folder
+from plantel.sources.keyed import store_by_key, stored_near
 
 ACCEPTED, UNDECIDED, REJECTED = 1, 0, -1
 
@@ -338,23 +340,31 @@ def roster_number_history(roster: DataFrame) -> DataFrame:
 # Appending to a stored roster ---------------------------------------------------
 
 
-def stored_roster(spark: SparkSession, path: str, before: int | None = None) -> Roster | None:
-    """Names and held numbers of a roster stored as ``<path>/batch=N`` folders.
+NAMES = StructType([StructField("nombre", StringType())])
+HELD = StructType([StructField("equipo", StringType()), StructField("dorsal", IntegerType())])
 
-    Only folders with ``N < before`` count when ``before`` is given.
-    """
-    from plantel.operators.numbering import held_sets
-    from plantel.schema import MIN_NUMBER
 
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return None
-    stored = spark.read.parquet(path)
-    if before is not None:
-        stored = stored.filter(F.col("batch") < before)
+def store_roster(roster: DataFrame, out_path: str, batch_id: int) -> None:
+    """Store accepted rows as ``<out>/roster/batch=N``, and their names and held numbers by key below ``<out>/claves``."""
+    folder = f"{out_path}/roster/batch={batch_id}"
+    roster.write.mode("overwrite").parquet(folder)
+    stored = roster.sparkSession.read.schema(roster.schema).parquet(folder)
+    store_by_key(stored.select("nombre"), "nombre", f"{out_path}/claves/nombres", batch_id)
     held = stored.filter(F.col("equipo").isNotNull() & F.col("dorsal").between(MIN_NUMBER, MAX_NUMBER))
-    return Roster(names=stored.select("nombre"), held=held_sets(held.select("equipo", "dorsal").distinct()))
+    store_by_key(held.select("equipo", "dorsal"), "equipo", f"{out_path}/claves/dorsales", batch_id)
+
+
+def stored_roster(spark: SparkSession, out_path: str, players: DataFrame, before: int) -> Roster | None:
+    """What batches below ``before`` stored about the names and teams of ``players``, or None before the first batch.
+
+    Only the buckets of those names and teams are read.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path}/roster")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    names = stored_near(spark, f"{out_path}/claves/nombres", NAMES, "nombre", players, before)
+    held = stored_near(spark, f"{out_path}/claves/dorsales", HELD, "equipo", players, before)
+    return Roster(names=names, held=held_sets(held))
 
 
 def append_batches(
@@ -372,8 +382,8 @@ def append_batches(
     count as the stored roster, and this call overwrites its own folders, so
     running the same ``batch_id`` again gives the same roster.
     """
-    roster = stored_roster(spark, f"{out_path}/roster", before=batch_id)
+    roster = stored_roster(spark, out_path, players, before=batch_id)
     reg = register_batches(spark, players, positions, batch_order=batch_order, roster=roster)
-    reg.roster.select(*STORED_FIELDS).write.mode("overwrite").parquet(f"{out_path}/roster/batch={batch_id}")
+    store_roster(reg.roster.select(*STORED_FIELDS), out_path, batch_id)
     reg.rejections.write.mode("overwrite").parquet(f"{out_path}/rechazos/batch={batch_id}")
     return reg
