@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantel.functions.measures import height_cm, mean_age, mean_height, whole_value
@@ -54,15 +54,17 @@ def partial_measures() -> list[Column]:
     ]
 
 
+def _merged() -> dict[str, Column]:
+    """How columns of ``partial_measures`` output combine."""
+    return {
+        "qty": F.sum("qty"), "sum_edad": F.sum("sum_edad"), "sum_cm": F.sum("sum_cm"),
+        "top_valor": F.max("top_valor"), "fecha_min": F.min("fecha_min"),
+    }
+
+
 def merge_measures() -> list[Column]:
     """Aggregates that combine rows of ``partial_measures`` output."""
-    return [
-        F.sum("qty").alias("qty"),
-        F.sum("sum_edad").alias("sum_edad"),
-        F.sum("sum_cm").alias("sum_cm"),
-        F.max("top_valor").alias("top_valor"),
-        F.min("fecha_min").alias("fecha_min"),
-    ]
+    return [measure.alias(name) for name, measure in _merged().items()]
 
 
 def final_measures(with_first_date: bool) -> list[Column]:
@@ -124,19 +126,24 @@ def stats_by_team_for_cutoffs(players: DataFrame, first: str, last: str) -> Data
 
     A row counts for cutoff ``dia`` when its signing month starts on or after
     ``dia``.  Rows are first reduced to one partial row per (team, signing
-    month); each partial row is then fanned out to the cutoffs it belongs
-    to (at most one per month of the period) and merged again, so no row of
-    the player table is ever copied per cutoff.
+    month).  Added up from a team's last month backwards, each of these holds
+    the measures of all cutoffs since the team's signing month before it, so
+    nothing is shuffled per cutoff.
     """
     lo = F.lit(first).cast("date")
     hi = F.lit(last).cast("date")
     rows = base_rows(players, first).filter(F.col("equipo").isNotNull())
     monthly = rows.groupBy("equipo", F.trunc("fichado", "month").alias("mes")).agg(*partial_measures())
-    fanned = monthly.withColumn(
-        "dia", F.explode(F.sequence(lo, F.least(F.col("mes"), hi), F.expr("INTERVAL 1 MONTH")))
+    latest_first = Window.partitionBy("equipo").orderBy(F.desc("mes"))
+    onwards = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = monthly.select(
+        "equipo",
+        F.coalesce(F.add_months(F.lead("mes").over(latest_first), 1), lo).alias("_from"),
+        F.least("mes", hi).alias("_to"),
+        *[measure.over(onwards).alias(name) for name, measure in _merged().items()],
     )
-    merged = fanned.groupBy("dia", "equipo").agg(*merge_measures())
-    return finish(merged, ["dia", "equipo"], with_first_date=True)
+    cutoffs = F.when(F.col("_from") <= F.col("_to"), F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH")))
+    return finish(since.withColumn("dia", F.explode(cutoffs)), ["dia", "equipo"], with_first_date=True)
 
 
 def transfer_flows(players: DataFrame) -> DataFrame:

@@ -34,3 +34,9 @@ def test_report_filters_reach_the_scan(spark, small_folder):
     plan = _plan(jobs.stats_by_team(spark, small_folder))
     assert "PushedFilters: [IsNotNull(fichado), GreaterThanOrEqual(fichado,2022-07-22)" in plan
     assert "equipo_anterior" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_cutoffs_are_not_shuffled_one_by_one(spark, small_folder):
+    """Rows are copied per cutoff after the last exchange only."""
+    plan = jobs.reports_for_cutoffs(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan[: plan.index("Generate")]
