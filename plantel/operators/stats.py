@@ -174,9 +174,14 @@ def market_value_quantiles(players: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def distinct_players_by_previous_team(players: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct player names per previous team (HyperLogLog++)."""
+def distinct_players_by_previous_team(players: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct player names per previous team (HyperLogLog sketches).
+
+    A sketch lists its names' hashes until they are many, so the small teams,
+    which are nearly all, cost little.  ``2 ** log_registers`` registers keep
+    the large ones within 1% or so.
+    """
     rows = players.filter(F.col("equipo_anterior").isNotNull() & F.col("nombre").isNotNull())
-    return rows.groupBy("equipo_anterior").agg(
-        F.approx_count_distinct("nombre", rsd).cast("bigint").alias("jugadores_aprox")
-    )
+    # Sketches skip empty text, which is a name like any other here.
+    sketch = F.hll_sketch_agg(F.xxhash64("nombre"), F.lit(log_registers))
+    return rows.groupBy("equipo_anterior").agg(F.hll_sketch_estimate(sketch).alias("jugadores_aprox"))

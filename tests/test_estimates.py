@@ -45,3 +45,17 @@ def test_near_duplicates_group_distinct_spellings(spark, mid_folder):
         assert len(r.nombres) >= 2
         assert list(r.nombres) == sorted(set(r.nombres))
         assert {normalise_name(n) for n in r.nombres} == {r.clave}
+
+
+def test_small_teams_keep_small_sketches(spark):
+    """Each of 20,000 teams has two players, one of them with an empty name."""
+    from pyspark.sql import functions as F
+
+    from plantel.operators.stats import distinct_players_by_previous_team
+
+    names = F.when(F.col("id") % 2 == 0, "").otherwise(F.col("id").cast("string"))
+    players = spark.range(40_000).select(F.floor(F.col("id") / 2).cast("string").alias("equipo_anterior"), names.alias("nombre"))
+    found = distinct_players_by_previous_team(players)
+    assert found.filter("jugadores_aprox = 2").count() == 20_000
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "approx_count_distinct" not in plan  # it holds all registers of every team
