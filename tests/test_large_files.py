@@ -62,3 +62,20 @@ def test_a_moved_roster_comes_back_whole(spark):
     expected = roster.orderBy("lote", "seq").select(*PLAYER_FIELDS, "dorsal").collect()
     assert [r.registro for r in got] == list(range(1, len(expected) + 1))
     assert [tuple(r)[1:] for r in got] == [tuple(r) for r in expected]
+
+
+def test_one_file_is_written_by_many_tasks(spark, small_folder, tmp_path, monkeypatch):
+    from plantel.schema import CSV_HEADER
+    from plantel.sources import export
+    from plantel.sources.tables import read_players
+
+    monkeypatch.setattr(export, "PART_ROWS", 100)
+    players = read_players(spark, small_folder)
+    tracker, group = spark.sparkContext.statusTracker(), "one file"
+    spark.sparkContext.setJobGroup(group, group)
+    export.write_csv_file(players, ["lote", "seq"], str(tmp_path / "plantilla"))
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) > 8
+    (file,) = (tmp_path / "plantilla").glob("part-*")
+    lines = [row.line for row in export.export_lines(players).join(players.select("seq", "lote"), "seq").orderBy("lote", "seq").collect()]
+    assert file.read_text(encoding="utf-8") == "\n".join([CSV_HEADER, *lines]) + "\n"
