@@ -68,3 +68,15 @@ def test_migration_without_held_numbers_is_plain_numbering(spark):
     roster = migrate_roster(spark, players, spark.createDataFrame([], NUMBER_SCHEMA), positions)
     expected = assign_numbers(_valid(players, positions), positions)
     assert sorted(roster.select("seq", "dorsal").collect()) == sorted(expected.select("seq", "dorsal").collect())
+
+
+def test_repeated_names_are_found_without_shuffling_records(spark):
+    from pyspark.sql import functions as F
+
+    from plantel.operators.quality import with_repeat_flag, with_stored_repeats
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, None), (5, None), (6, "a")], "seq long, nombre string")
+    found = with_stored_repeats(rows, "nombre")
+    assert [r.seq for r in found.filter("_repeat").orderBy("seq").collect()] == [3, 6]
+    assert sorted(map(str, found.collect())) == sorted(map(str, with_repeat_flag(rows, ["nombre"]).collect()))
+    assert "Exchange hashpartitioning" not in found.select(F.col("*"))._jdf.queryExecution().executedPlan().toString()
