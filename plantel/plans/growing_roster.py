@@ -37,7 +37,10 @@ def _stored_before(store: RosterStore) -> Roster | None:
 def _not_stored(store: RosterStore, rows: DataFrame, unit: str) -> DataFrame:
     """``rows`` of batches or files that the roster does not hold yet."""
     stored = store.read("roster")
-    return rows if stored is None else rows.join(stored.select(unit).distinct(), unit, "left_anti")
+    if stored is None:
+        return rows
+    # Stored as a list, so that Spark sends it to the rows instead of shuffling them by batch.
+    return rows.join(cut_lineage(stored.select(unit).distinct(), store.spark, "ya-registrados"), unit, "left_anti")
 
 
 def _players(rows: DataFrame) -> DataFrame:
