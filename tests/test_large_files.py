@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from plantel import jobs
 from plantel.operators.ranking import running_total
-from plantel.plans.delivery_load import restore_roster_csv
-from plantel.schema import PLAYER_FIELDS
+from plantel.plans.delivery_load import load_files, restore_roster_csv
+from plantel.schema import CSV_HEADER, PLAYER_FIELDS
 from plantel.session import work_folder
 from plantel.sources import delivery as V
 from plantel.sources.tables import read_players, read_positions
@@ -79,3 +79,20 @@ def test_one_file_is_written_by_many_tasks(spark, small_folder, tmp_path, monkey
     (file,) = (tmp_path / "plantilla").glob("part-*")
     lines = [row.line for row in export.export_lines(players).join(players.select("seq", "lote"), "seq").orderBy("lote", "seq").collect()]
     assert file.read_text(encoding="utf-8") == "\n".join([CSV_HEADER, *lines]) + "\n"
+
+
+def test_a_load_reads_each_delivered_line_once(spark):
+    """Four made-up lines of one file: two players, one with an impossible date, one cut short."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def told(text):
+        seen.add(1)
+        return text
+
+    texts = [CSV_HEADER, "Ana Uno;Portero;20;1.70;derecho;1/2/23;;5;Prueba", "Eva Dos;Portero;20;1.70;derecho;31/2/2023;;5;Prueba", "Luz Tres;Portero"]
+    lines = spark.createDataFrame([("f.csv", i, text) for i, text in enumerate(texts, 1)], "archivo string, linea long, texto string")
+    positions = spark.createDataFrame([("Portero", [1])], "posicion string, preferidos array<int>")
+    reg = load_files(spark, lines.select("archivo", "linea", told.asNondeterministic()("texto").alias("texto"), F.current_timestamp().alias("modificado")), positions)
+    assert sorted(tuple(r) for r in reg.rejections.collect()) == [("f.csv", 3, "fichado"), ("f.csv", 4, "campos")]
+    assert reg.roster.count() == 0 and seen.value == len(texts)
