@@ -20,7 +20,8 @@ from plantel.session import cut_lineage
 def large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return _links(both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+    moved = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.filter("a != b")  # no more links than before, so repeated ones may stay
 
 
 def small_star(links: DataFrame) -> DataFrame:
@@ -34,6 +35,15 @@ def _links(pairs: DataFrame) -> DataFrame:
     return pairs.filter("a != b").distinct()
 
 
+def only_stars(links: DataFrame) -> bool:
+    """Whether every id is either the smaller one of its links or the larger one of a single link."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))
+    )
+    roles = ends.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return roles.filter("hangs > 0 and hangs + holds > 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) of every linked id but the smallest ones.
 
@@ -41,10 +51,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     stars = cut_lineage(_links(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))), spark, "components")
-    state = None
-    while True:
-        seen = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        state = seen
+    while not only_stars(stars):
         stars = cut_lineage(small_star(large_star(stars)), spark, "components")
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
