@@ -6,6 +6,11 @@ share one parent, whose dishes are the words known by sight (the end and the
 most frequent words) and one dish for every other word.  Words outside that
 vocabulary also share one restaurant as context.
 
+Below these, each pair with a word outside that vocabulary is counted on its own.
+Every such word has a restaurant for what follows it, and every word known by
+sight has one for the other words that follow it.  They have no discount, so
+their predictions follow from the counts and need no seating.
+
 Which other word it is comes from a second restaurant, whose parent spells
 words: restaurants over bytes, where the context of the last three bytes backs
 off to the last two, the last one, and a shared root.  A word's tables are the
@@ -21,6 +26,8 @@ words rather than from frequent ones.
 * The pair and spelling models are tables of fixed size and are sent to all
   workers, with the most frequent words.  Other words of a text meet their
   counts in a join.
+* A pair outside the pair model meets its training count where all texts with it
+  meet: with its second word's count, or by pair if that word is frequent.
 
 ``score`` is the log10 probability of the whole text.  ``base_score`` is that
 of single words with one added to every count.  A null or empty text is its
@@ -37,10 +44,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantel.llm.textarrays import Texts, slices, texts_of
+from plantel.llm.textarrays import Texts, mix, slices, texts_of
 from plantel.session import cut_lineage
 
 # Symbols of the spelling model: start of a word, its end, rare bytes, then the most frequent bytes.
@@ -48,6 +55,7 @@ SYMBOLS = 48
 START, END, RARE = 0, 1, 2
 
 DISCOUNT, STRENGTH = 0.7, 1.0
+PAIR_STRENGTH = 50.0
 OUTER_SWEEPS = 2
 SWEEPS, BURN_IN = 6, 2
 
@@ -339,6 +347,14 @@ def score_words(words: DataFrame, spelling: Spelling, n_tables: int) -> DataFram
     return words.mapInArrow(score, "word long, n long, tables double, spelled double")
 
 
+def pairs_in_texts(hashed: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of every word and end, its hash, and that of the word before; ends and starts of texts have hash 0."""
+    own = np.zeros(len(hashed) + len(first) - 1, np.int64)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first) + 1)
+    own[np.arange(len(hashed)) + np.repeat(np.arange(len(first) - 1), np.diff(first))] = hashed
+    return owner, own, np.concatenate(([0], own[:-1]))
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of all rows of ``docs`` by a model learned from those where ``training`` is true."""
     spark = docs.sparkSession
@@ -348,7 +364,12 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
 
     by_sight = words.filter((F.col("word") != "") & (F.octet_length("word") <= LONGEST_BY_SIGHT)).orderBy(F.desc("n"), "word").limit(DISHES - 2).toArrow()
     sight = Sight.of(by_sight.column("word").combine_chunks())
-    after = learn_pairs(count_pairs(learned, sight)).ravel()
+    pairs = cut_lineage(count_pairs(learned, sight), spark, "pair-counts")
+    after = learn_pairs(pairs).ravel()
+    # A text's score first takes each pair outside the pair model as new to its restaurant.
+    in_restaurants = after.copy()
+    for pair, n in pairs.filter((F.col("pair") % DISHES == OTHER_WORD) & (F.col("pair") >= DISHES)).collect():
+        in_restaurants[pair] -= np.log10(1 + n / PAIR_STRENGTH)
 
     spelled = words.filter("word != ''").join(F.broadcast(spark.createDataFrame(by_sight.select(["word"]))), "word", "left_anti")
     spelling, n_tables = learn_spelling(spelled)
@@ -360,16 +381,18 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spare = 1 - float(np.sum(10 ** spelling.score(texts_of(by_sight.column("word").combine_chunks())))) - float(10 ** spelling.score(no_word)[0])
     back_off = (STRENGTH + DISCOUNT * n_tables) / spare
     chance = (F.col("n") - DISCOUNT * F.col("tables") + back_off * F.pow(F.lit(10.0), "spelled")) / (STRENGTH + n_spelled)
-    known = tables.select("word", "n", F.when(seen, 0.0).otherwise(F.log10(chance)).alias("log_prob"))
+    follows_new = -F.log10(1 + F.col("n") / PAIR_STRENGTH)
+    known = tables.select("word", "n", F.when(seen, 0.0).otherwise(F.log10(chance)).alias("log_prob"), F.when(seen, 0.0).otherwise(follows_new).alias("follows_new"))
     unseen = np.log10(back_off / (STRENGTH + n_spelled))
 
     frequent = known.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     least = -np.log10(n_tokens + n_types + 1)
-    shipped = spark.sparkContext.broadcast((spelling, sight, after, *(frequent.column(c).to_numpy() for c in ("word", "n", "log_prob"))))
+    shipped = spark.sparkContext.broadcast((spelling, sight, in_restaurants, *(frequent.column(c).to_numpy() for c in ("word", "n", "log_prob", "follows_new"))))
+    after_other = after[OTHER_WORD * DISHES : (OTHER_WORD + 1) * DISHES].copy()
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what its pairs and frequent words give, and one for each other word in it."""
-        spelling, sight, after, table, counts, log_probs = shipped.value
+        """A row for each text with what its pairs and frequent words give, and one for each other word in it and the word before."""
+        spelling, sight, after, table, counts, log_probs, follows_new = shipped.value
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             texts = texts_of(batch.column("text"), lower=True)
@@ -381,14 +404,14 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             place = np.minimum(np.searchsorted(table, hashes), max(0, len(table) - 1))
             common = table[place] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
             base, full = np.zeros(len(hashes)), np.zeros(len(hashes))
-            base[common], full[common] = np.log10(counts[place[common]] + 1.0) + least, log_probs[place[common]]
+            base[common], full[common] = np.log10(counts[place[common]] + 1.0) + least, (log_probs + follows_new)[place[common]]
 
             sums = [np.concatenate(([0], np.cumsum(values[token]))) for values in (common, base, full)]
             n_common, base_score, full_score = (total[first[1:]] - total[first[:-1]] for total in sums)
             full_score = full_score + in_context[begins[1:]] - in_context[begins[:-1]]
             rows = row + np.arange(batch.num_rows)
             row += batch.num_rows
-            yield _scored(batch.num_rows, row=rows, doc_id=batch.column("doc_id"), n_tokens=np.diff(first) + 1, n_known=n_common + (end_n > 0), base_score=base_score + np.log10(end_n + 1.0) + least, score=full_score)
+            yield _scored(batch.num_rows, row=rows, text=texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64), doc_id=batch.column("doc_id"), n_tokens=np.diff(first) + 1, n_known=n_common + (end_n > 0), base_score=base_score + np.log10(end_n + 1.0) + least, score=full_score)
 
             rare = np.flatnonzero(~common)
             if len(rare):
@@ -396,37 +419,81 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
                 bounds = np.concatenate(([0], np.cumsum(lengths)))
                 spelled = Texts(texts.data[np.arange(bounds[-1]) + np.repeat(starts[at[rare]] - bounds[:-1], lengths)], bounds)
                 full[rare] = spelling.score(spelled) + unseen
-                owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-                pairs, times = np.unique((owner * len(hashes) + token)[~common[token]], return_counts=True)
-                of, word = pairs // len(hashes), pairs % len(hashes)
-                yield _scored(len(pairs), row=rows[of], word=hashes[word], times=times, score=full[word])
-
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+                owner, own, before = pairs_in_texts(hashed, first)
+                is_word = np.ones(len(own), dtype=bool)
+                is_word[begins[1:] - 1] = False
+                at = np.flatnonzero(is_word)[~common[token]]
+                word = token[~common[token]]
+                order = np.lexsort((before[at], word, owner[at]))
+                at, word = at[order], word[order]
+                new = np.flatnonzero(np.concatenate(([True], (np.diff(owner[at]) != 0) | (np.diff(word) != 0) | (before[at][1:] != before[at][:-1]))))
+                times, at, word = np.diff(np.append(new, len(at))), at[new], word[new]
+                learned = batch.column("training").to_numpy(zero_copy_only=False)[owner[at]]
+                base = np.where(pairs[at] // DISHES == OTHER_WORD, after_other[OTHER_WORD], 0)
+                yield _scored(len(at), row=rows[owner[at]], word=hashes[word], before=before[at], times=times, learned=times * learned, base=base, score=full[word])
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's pairs outside the pair model whose second word is frequent or the end, with that word's chance elsewhere."""
+        _, sight, _, table, _, log_probs, _ = shipped.value
+        for batch in slices(batches):
+            texts = texts_of(batch.column("text"), lower=True)
+            starts, ends, first = texts.words()
+            hashed = texts.hashes(starts, ends).view(np.int64)
+            dishes, _ = sight.read(hashed, first)
+            owner, own, before = pairs_in_texts(hashed, first)
+            place = np.minimum(np.searchsorted(table, own), max(0, len(table) - 1))
+            found = table[place] == own if len(table) else np.zeros(len(own), dtype=bool)
+            after_rare, rare = dishes // DISHES == OTHER_WORD, dishes % DISHES == OTHER_WORD
+            at = np.flatnonzero((after_rare & ~rare) | (rare & found))
+            base = np.where(after_rare, after_other[dishes % DISHES], 0)[at]
+            base[rare[at]] += log_probs[place[at[rare[at]]]]
+            pair = mix(before[at].view(np.uint64) * np.uint64(3) + mix(own[at].view(np.uint64))).view(np.int64)
+            order = np.lexsort((pair, owner[at]))
+            pair, of, base = pair[order], owner[at][order], base[order]
+            new = np.flatnonzero(np.concatenate(([True], (np.diff(of) != 0) | (pair[1:] != pair[:-1])))) if len(at) else at
+            times = np.diff(np.append(new, len(at)))
+            learned = batch.column("training").to_numpy(zero_copy_only=False)[of[new]]
+            keys = texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"text": keys[of[new]], "pair": pair[new], "base": pa.array(base[new], pa.float32()), "times": pa.array(times, pa.int32()), "learned": pa.array(times * learned, pa.int32())})
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     parts = cut_lineage(rows.mapInArrow(score, PARTS), spark, "text-scores")
     count = F.coalesce("n", F.lit(0))
+
+    def known_pair(log_prob: Column, *pair: str) -> Column:
+        """What the training count of a pair adds to the score of a text."""
+        n = F.sum("learned").over(Window.partitionBy(*pair))
+        return F.col("times") * F.log10(1 + n / (PAIR_STRENGTH * F.pow(F.lit(10.0), log_prob)))
+
     rare = (
         parts.filter("word is not null")
-        .select("row", "word", "times", "score")
+        .select("row", "word", "before", "times", "learned", "base", "score")
         .join(known, "word", "left")
+        .withColumn("known_pair", known_pair(F.col("base") + F.coalesce("log_prob", "score"), "word", "before"))
         .groupBy("row")
         .agg(
             F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("rare_known"),
             F.sum(F.col("times") * (F.log10(count + 1.0) + float(least))).alias("rare_base"),
-            F.sum(F.col("times") * F.coalesce("log_prob", "score")).alias("rare_score"),
+            F.sum(F.col("times") * (F.coalesce("log_prob", "score") + F.coalesce("follows_new", F.lit(0.0))) + F.col("known_pair")).alias("rare_score"),
         )
     )
+    # Equal texts add up, and each takes its share.
+    whole = parts.filter("word is null")
+    met = rows.mapInArrow(meet, "text long, pair long, base float, times int, learned int").withColumn("known_pair", known_pair(F.col("base"), "pair"))
+    frequent_pairs = met.groupBy("text").agg(F.sum("known_pair").alias("all_copies")).join(whole.groupBy("text").agg(F.count("*").alias("copies")), "text")
+    frequent_pairs = frequent_pairs.select("text", (F.col("all_copies") / F.col("copies")).alias("pair_score"))
     added = lambda whole, part: F.col(whole) + F.coalesce(part, F.lit(0))
-    return parts.filter("word is null").join(rare, "row", "left").select(
+    return whole.select("row", "text", "doc_id", "n_tokens", "n_known", "base_score", "score").join(rare, "row", "left").join(frequent_pairs, "text", "left").select(
         "doc_id", "n_tokens", added("n_known", "rare_known").alias("n_known"), F.lit(int(n_tokens)).cast("long").alias("train_tokens"),
-        added("base_score", "rare_base").alias("base_score"), added("score", "rare_score").alias("score"),
+        added("base_score", "rare_base").alias("base_score"), (added("score", "rare_score") + F.coalesce("pair_score", F.lit(0.0))).alias("score"),
     )
 
 
-PARTS = "row long, doc_id long, n_tokens long, n_known long, word long, times long, base_score double, score double"
+PARTS = "row long, text long, doc_id long, n_tokens long, n_known long, word long, before long, times long, learned long, base float, base_score double, score double"
 
 
 def _scored(n: int, **columns: np.ndarray) -> pa.RecordBatch:
     """A batch with the columns of ``PARTS``; those not given are null."""
-    types = {"long": pa.int64(), "double": pa.float64()}
+    types = {"long": pa.int64(), "float": pa.float32(), "double": pa.float64()}
     fields = [field.split() for field in PARTS.split(", ")]
     return pa.RecordBatch.from_arrays([columns[name] if isinstance(columns.get(name), pa.Array) else pa.array(columns[name], types[kind]) if name in columns else pa.nulls(n, types[kind]) for name, kind in fields], [name for name, _ in fields])

@@ -33,6 +33,19 @@ def test_word_order_counts_and_held_out_texts_beat_single_words(spark):
     assert all(rows[300 + i].base_score == pytest.approx(rows[400 + i].base_score) for i in range(100))
 
 
+def test_word_order_counts_among_words_too_many_to_know_by_sight(spark):
+    """Each of 6,000 words always has the same follower; their names tell nothing about it."""
+    order = _random.sample(range(6000), 6000)
+    said = [[f"w{order[(start + i) % 6000]}" for i in range(60)] for start in range(0, 6000, 15)] * 2
+    held_out = [[f"w{order[(start + i) % 6000]}" for i in range(50)] for start in range(7, 6000, 100)]
+    shuffled = [_random.sample(words, len(words)) for words in held_out]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(said + held_out + shuffled + held_out[:1])], "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, docs.doc_id < len(said)).collect()}
+    begin, n = len(said), len(held_out)
+    assert sum(rows[begin + i] for i in range(n)) > 0.7 * sum(rows[begin + n + i] for i in range(n))
+    assert rows[begin + 2 * n] == pytest.approx(rows[begin])
+
+
 def test_chances_of_the_next_dish_add_up_to_one(spark):
     pairs = spark.createDataFrame([(a * pitman_yor.DISHES + b, 1 + a * b % 7) for a, b in itertools.product(range(5), range(40))], "pair int, n long")
     chances = 10 ** pitman_yor.learn_pairs(pairs).astype(float)
