@@ -124,7 +124,8 @@ def language_of(model: LanguageModel, spark: SparkSession, text: str = "text") -
         tables = [pa.Table.from_arrays(predictions(shipped.value, part), ["lang_pred", "score"]) for part in slices([batch])]
         return pa.concat_tables(tables).to_pandas() if tables else pd.DataFrame({"lang_pred": [], "score": []})
 
-    return predict(F.col(text).cast("string"), has_letter(text))
+    # Else Spark predicts again for each filter on the result, in Python workers of their own.
+    return predict.asNondeterministic()(F.col(text).cast("string"), has_letter(text))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -39,3 +39,9 @@ def test_clashing_names_and_null_columns(spark, tmp_path):
 
 def test_empty_table(spark, tmp_path):
     assert packed_ids(spark, [], tmp_path) == set()
+
+
+def test_each_language_is_predicted_once(spark):
+    docs = spark.createDataFrame(made_up(True), "doc_id long, text string, lang string, source string")
+    known = corpus_pipeline.keep_known_language(spark, docs, "")
+    assert known._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
