@@ -27,7 +27,8 @@ words rather than from frequent ones.
   workers, with the most frequent words.  Other words of a text meet their
   counts in a join.
 * A pair outside the pair model meets its training count where all texts with it
-  meet: with its second word's count, or by pair if that word is frequent.
+  meet: with its second word's count, or by pair if that word is frequent.  Each
+  text sends a pair once, as little more than one number.
 
 ``score`` is the log10 probability of the whole text.  ``base_score`` is that
 of single words with one added to every count.  A null or empty text is its
@@ -67,6 +68,9 @@ DISHES = 2048
 OTHER_WORD, TEXT_END = 0, 1
 LONGEST_BY_SIGHT = 64
 
+# Codes of second words in pairs outside the pair model lie below this bit, which tells that the first is none known by sight.
+AFTER_OTHER = 1 << 17
+
 
 @dataclass
 class Spelling:
@@ -313,7 +317,8 @@ def learn_pairs(pairs: DataFrame) -> np.ndarray:
         parent_tables = seat_dense(served, np.minimum(parent_tables, served), even, random)
         parent = predictive(served, parent_tables, even)
         if sweep > BURN_IN:
-            chances += np.outer(STRENGTH + DISCOUNT * tables, parent)
+            for row, back_off in zip(chances, STRENGTH + DISCOUNT * tables):
+                row += back_off * parent
         if sweep == SWEEPS:
             break
         shipped = spark.sparkContext.broadcast((tables, parent))
@@ -330,7 +335,10 @@ def learn_pairs(pairs: DataFrame) -> np.ndarray:
     chances /= SWEEPS - BURN_IN
     seen = pairs.select("pair", (F.col("n") - DISCOUNT * F.col("sampled") / (SWEEPS - BURN_IN)).alias("own")).toArrow()
     chances.ravel()[seen.column("pair").to_numpy()] += seen.column("own").to_numpy()
-    return log10(chances / (STRENGTH + customers[:, None]))
+    logs = np.empty(chances.shape, np.float32)
+    for row, own, n in zip(logs, chances, customers):
+        row[:] = log10(own / (STRENGTH + n))
+    return logs
 
 
 def score_words(words: DataFrame, spelling: Spelling, n_tables: int) -> DataFrame:
@@ -366,10 +374,10 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     sight = Sight.of(by_sight.column("word").combine_chunks())
     pairs = cut_lineage(count_pairs(learned, sight), spark, "pair-counts")
     after = learn_pairs(pairs).ravel()
+    after_other = after[OTHER_WORD * DISHES : (OTHER_WORD + 1) * DISHES].astype(np.float64)
     # A text's score first takes each pair outside the pair model as new to its restaurant.
-    in_restaurants = after.copy()
     for pair, n in pairs.filter((F.col("pair") % DISHES == OTHER_WORD) & (F.col("pair") >= DISHES)).collect():
-        in_restaurants[pair] -= np.log10(1 + n / PAIR_STRENGTH)
+        after[pair] -= np.log10(1 + n / PAIR_STRENGTH)
 
     spelled = words.filter("word != ''").join(F.broadcast(spark.createDataFrame(by_sight.select(["word"]))), "word", "left_anti")
     spelling, n_tables = learn_spelling(spelled)
@@ -382,16 +390,15 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     back_off = (STRENGTH + DISCOUNT * n_tables) / spare
     chance = (F.col("n") - DISCOUNT * F.col("tables") + back_off * F.pow(F.lit(10.0), "spelled")) / (STRENGTH + n_spelled)
     follows_new = -F.log10(1 + F.col("n") / PAIR_STRENGTH)
-    known = tables.select("word", "n", F.when(seen, 0.0).otherwise(F.log10(chance)).alias("log_prob"), F.when(seen, 0.0).otherwise(follows_new).alias("follows_new"))
+    known = tables.select("word", "n", "spelled", F.when(seen, 0.0).otherwise(F.log10(chance)).alias("log_prob"), F.when(seen, 0.0).otherwise(follows_new).alias("follows_new"))
     unseen = np.log10(back_off / (STRENGTH + n_spelled))
 
-    frequent = known.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    frequent = known.select("word", "n", "log_prob", "follows_new").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     least = -np.log10(n_tokens + n_types + 1)
-    shipped = spark.sparkContext.broadcast((spelling, sight, in_restaurants, *(frequent.column(c).to_numpy() for c in ("word", "n", "log_prob", "follows_new"))))
-    after_other = after[OTHER_WORD * DISHES : (OTHER_WORD + 1) * DISHES].copy()
+    shipped = spark.sparkContext.broadcast((spelling, sight, after, *(frequent.column(c).to_numpy() for c in ("word", "n", "log_prob", "follows_new"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with what its pairs and frequent words give, and one for each other word in it and the word before."""
+        """A row for each text, whose other words count as never seen, and one for each of its pairs outside the pair model."""
         spelling, sight, after, table, counts, log_probs, follows_new = shipped.value
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches):
@@ -403,97 +410,83 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             hashes, at, token = np.unique(hashed, return_index=True, return_inverse=True)
             place = np.minimum(np.searchsorted(table, hashes), max(0, len(table) - 1))
             common = table[place] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
-            base, full = np.zeros(len(hashes)), np.zeros(len(hashes))
-            base[common], full[common] = np.log10(counts[place[common]] + 1.0) + least, (log_probs + follows_new)[place[common]]
+            base, full = np.full(len(hashes), least), np.zeros(len(hashes))
+            base[common] += np.log10(counts[place[common]] + 1.0)
+            full[common] = (log_probs + follows_new)[place[common]]
+            at = at[~common]
+            bounds = np.concatenate(([0], np.cumsum((ends - starts)[at])))
+            spelled = Texts(texts.data[np.arange(bounds[-1]) + np.repeat(starts[at] - bounds[:-1], np.diff(bounds))], bounds)
+            full[~common] = spelling.score(spelled) + unseen
 
             sums = [np.concatenate(([0], np.cumsum(values[token]))) for values in (common, base, full)]
             n_common, base_score, full_score = (total[first[1:]] - total[first[:-1]] for total in sums)
             full_score = full_score + in_context[begins[1:]] - in_context[begins[:-1]]
             rows = row + np.arange(batch.num_rows)
             row += batch.num_rows
-            yield _scored(batch.num_rows, row=rows, text=texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64), doc_id=batch.column("doc_id"), n_tokens=np.diff(first) + 1, n_known=n_common + (end_n > 0), base_score=base_score + np.log10(end_n + 1.0) + least, score=full_score)
-
-            rare = np.flatnonzero(~common)
-            if len(rare):
-                lengths = (ends - starts)[at[rare]]
-                bounds = np.concatenate(([0], np.cumsum(lengths)))
-                spelled = Texts(texts.data[np.arange(bounds[-1]) + np.repeat(starts[at[rare]] - bounds[:-1], lengths)], bounds)
-                full[rare] = spelling.score(spelled) + unseen
-                owner, own, before = pairs_in_texts(hashed, first)
-                is_word = np.ones(len(own), dtype=bool)
-                is_word[begins[1:] - 1] = False
-                at = np.flatnonzero(is_word)[~common[token]]
-                word = token[~common[token]]
-                order = np.lexsort((before[at], word, owner[at]))
-                at, word = at[order], word[order]
-                new = np.flatnonzero(np.concatenate(([True], (np.diff(owner[at]) != 0) | (np.diff(word) != 0) | (before[at][1:] != before[at][:-1]))))
-                times, at, word = np.diff(np.append(new, len(at))), at[new], word[new]
-                learned = batch.column("training").to_numpy(zero_copy_only=False)[owner[at]]
-                base = np.where(pairs[at] // DISHES == OTHER_WORD, after_other[OTHER_WORD], 0)
-                yield _scored(len(at), row=rows[owner[at]], word=hashes[word], before=before[at], times=times, learned=times * learned, base=base, score=full[word])
-
-    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's pairs outside the pair model whose second word is frequent or the end, with that word's chance elsewhere."""
-        _, sight, _, table, _, log_probs, _ = shipped.value
-        for batch in slices(batches):
-            texts = texts_of(batch.column("text"), lower=True)
-            starts, ends, first = texts.words()
-            hashed = texts.hashes(starts, ends).view(np.int64)
-            dishes, _ = sight.read(hashed, first)
+            whole = {"doc_id": batch.column("doc_id"), "n_tokens": np.diff(first) + 1, "n_known": n_common + (end_n > 0), "base_score": base_score + np.log10(end_n + 1.0) + least, "score": full_score}
+            yield _parts(row=rows, word=rows, whole=pa.StructArray.from_arrays([pa.array(v) for v in whole.values()], list(whole)))
+
             owner, own, before = pairs_in_texts(hashed, first)
-            place = np.minimum(np.searchsorted(table, own), max(0, len(table) - 1))
-            found = table[place] == own if len(table) else np.zeros(len(own), dtype=bool)
-            after_rare, rare = dishes // DISHES == OTHER_WORD, dishes % DISHES == OTHER_WORD
-            at = np.flatnonzero((after_rare & ~rare) | (rare & found))
-            base = np.where(after_rare, after_other[dishes % DISHES], 0)[at]
-            base[rare[at]] += log_probs[place[at[rare[at]]]]
-            pair = mix(before[at].view(np.uint64) * np.uint64(3) + mix(own[at].view(np.uint64))).view(np.int64)
-            order = np.lexsort((pair, owner[at]))
-            pair, of, base = pair[order], owner[at][order], base[order]
-            new = np.flatnonzero(np.concatenate(([True], (np.diff(of) != 0) | (pair[1:] != pair[:-1])))) if len(at) else at
-            times = np.diff(np.append(new, len(at)))
-            learned = batch.column("training").to_numpy(zero_copy_only=False)[of[new]]
-            keys = texts.hashes(texts.bounds[:-1], texts.bounds[1:]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"text": keys[of[new]], "pair": pair[new], "base": pa.array(base[new], pa.float32()), "times": pa.array(times, pa.int32()), "learned": pa.array(times * learned, pa.int32())})
+            is_word = np.ones(len(own), dtype=bool)
+            is_word[begins[1:] - 1] = False
+            codes, found = pairs % DISHES, np.ones(len(own), dtype=bool)
+            other, follows_other = codes == OTHER_WORD, pairs // DISHES == OTHER_WORD
+            codes[is_word] = np.where(other[is_word], DISHES + place[token], codes[is_word])
+            found[is_word] = common[token] | ~other[is_word]
+            codes += (other & follows_other) * AFTER_OTHER
+            at = np.flatnonzero(other | follows_other)
+            found = found[at]
+            pair = mix(before[at].view(np.uint64) * np.uint64(3) + mix(own[at].view(np.uint64))) * np.uint64(2 * AFTER_OTHER) + codes[at].astype(np.uint64)
+            word = np.where(found, pair.view(np.int64), own[at])
+            before = np.where(found, 0, before[at] & ~1 | follows_other[at])
+            # Equal pairs of a text come together; should one be split, its rows still add up.
+            spread = mix(word.view(np.uint64) + mix(before.view(np.uint64))) >> np.uint64(17)
+            order = np.argsort(owner[at].astype(np.uint64) << np.uint64(48) | (~found).astype(np.uint64) << np.uint64(47) | spread)
+            owner, word, before, found = owner[at][order], word[order], before[order], found[order]
+            new = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (word[1:] != word[:-1]) | (before[1:] != before[:-1])))) if len(at) else at
+            sign = np.where(batch.column("training").to_numpy(zero_copy_only=False), 1, -1)
+            yield _parts(before=pa.array(before[new], mask=found[new]), word=word[new], row=rows[owner[new]], times=np.diff(np.append(new, len(at))) * sign[owner[new]])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    parts = cut_lineage(rows.mapInArrow(score, PARTS), spark, "text-scores")
-    count = F.coalesce("n", F.lit(0))
-
-    def known_pair(log_prob: Column, *pair: str) -> Column:
-        """What the training count of a pair adds to the score of a text."""
-        n = F.sum("learned").over(Window.partitionBy(*pair))
-        return F.col("times") * F.log10(1 + n / (PAIR_STRENGTH * F.pow(F.lit(10.0), log_prob)))
-
-    rare = (
-        parts.filter("word is not null")
-        .select("row", "word", "before", "times", "learned", "base", "score")
-        .join(known, "word", "left")
-        .withColumn("known_pair", known_pair(F.col("base") + F.coalesce("log_prob", "score"), "word", "before"))
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * (F.log10(count + 1.0) + float(least))).alias("rare_base"),
-            F.sum(F.col("times") * (F.coalesce("log_prob", "score") + F.coalesce("follows_new", F.lit(0.0))) + F.col("known_pair")).alias("rare_score"),
-        )
-    )
-    # Equal texts add up, and each takes its share.
-    whole = parts.filter("word is null")
-    met = rows.mapInArrow(meet, "text long, pair long, base float, times int, learned int").withColumn("known_pair", known_pair(F.col("base"), "pair"))
-    frequent_pairs = met.groupBy("text").agg(F.sum("known_pair").alias("all_copies")).join(whole.groupBy("text").agg(F.count("*").alias("copies")), "text")
-    frequent_pairs = frequent_pairs.select("text", (F.col("all_copies") / F.col("copies")).alias("pair_score"))
-    added = lambda whole, part: F.col(whole) + F.coalesce(part, F.lit(0))
-    return whole.select("row", "text", "doc_id", "n_tokens", "n_known", "base_score", "score").join(rare, "row", "left").join(frequent_pairs, "text", "left").select(
-        "doc_id", "n_tokens", added("n_known", "rare_known").alias("n_known"), F.lit(int(n_tokens)).cast("long").alias("train_tokens"),
-        added("base_score", "rare_base").alias("base_score"), (added("score", "rare_score") + F.coalesce("pair_score", F.lit(0.0))).alias("score"),
-    )
-
-
-PARTS = "row long, text long, doc_id long, n_tokens long, n_known long, word long, before long, times long, learned long, base float, base_score double, score double"
-
-
-def _scored(n: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """A batch with the columns of ``PARTS``; those not given are null."""
-    types = {"long": pa.int64(), "float": pa.float32(), "double": pa.float64()}
-    fields = [field.split() for field in PARTS.split(", ")]
-    return pa.RecordBatch.from_arrays([columns[name] if isinstance(columns.get(name), pa.Array) else pa.array(columns[name], types[kind]) if name in columns else pa.nulls(n, types[kind]) for name, kind in fields], [name for name, _ in fields])
+    # Dealt by word, the rows meet both the other rows of their pair and the count of their word.
+    n_learned = F.sum(F.greatest("times", F.lit(0))).over(Window.partitionBy("word", "before"))
+    parts = rows.mapInArrow(score, PARTS).repartition("word").withColumn("n_learned", n_learned).withColumn("times", F.abs("times"))
+    gain = F.col("log_prob") + F.col("follows_new") - F.col("spelled") - float(unseen)
+    parts = parts.join(known.select("word", "n", F.pow(F.lit(10.0), "log_prob").alias("chance"), gain.alias("gain")), "word", "left")
+
+    elsewhere = 10 ** np.concatenate((after_other, frequent.column("log_prob").to_numpy()))
+    elsewhere = spark.createDataFrame(pa.table({"code": pa.array(range(len(elsewhere)), pa.int64()), "elsewhere": elsewhere}))
+    is_rare, is_pair = F.col("before").isNotNull(), F.col("whole").isNull()
+    code = F.when(is_pair & ~is_rare, F.col("word").bitwiseAND(AFTER_OTHER - 1))
+    parts = parts.withColumn("code", code).join(F.broadcast(elsewhere), "code", "left")
+    follows_other = F.when(is_rare, F.col("before").bitwiseAND(1)).otherwise(F.col("word").bitwiseAND(AFTER_OTHER)) != 0
+    expected = F.when(is_rare, F.col("chance")).otherwise(F.col("elsewhere")) * F.when(follows_other, float(10 ** after_other[OTHER_WORD])).otherwise(1.0)
+    # What the training count of a pair adds to the score of a text.
+    known_pair = F.when(F.col("n_learned") > 0, F.col("times") * F.log10(1 + F.col("n_learned") / (PAIR_STRENGTH * expected)))
+
+    def total(part: str, of_rare: Column, *others: Column) -> Column:
+        values = [F.col(f"whole.{part}"), F.when(is_rare & F.col("n").isNotNull(), F.col("times") * of_rare), *others]
+        return sum(F.coalesce(F.sum(value), F.lit(0)) for value in values).alias(part)
+
+    return parts.groupBy("row").agg(
+        F.max("whole.doc_id").alias("doc_id"), F.sum("whole.n_tokens").alias("n_tokens"), total("n_known", F.lit(1)), F.lit(int(n_tokens)).cast("long").alias("train_tokens"),
+        total("base_score", F.log10(F.col("n") + 1.0)), total("score", F.col("gain"), known_pair),
+    ).drop("row")
+
+
+# Shuffle files come out smallest with the columns in this order.
+PARTS = "before long, word long, row long, times int, whole struct<doc_id: long, n_tokens: long, n_known: long, base_score: double, score: double>"
+
+
+def _parts(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A batch with the columns of ``PARTS``; those not given are null.
+
+    ``word`` is the hash of a word outside the frequent ones, with that of the
+    word ``before`` it.  Other pairs have no ``before``: their ``word`` is a hash
+    of both words that ends with the code of the second.  ``times`` is below zero
+    in texts that aren't learned from.
+    """
+    whole = pa.struct({"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()})
+    types = {"before": pa.int64(), "word": pa.int64(), "row": pa.int64(), "times": pa.int32(), "whole": whole}
+    n = len(columns["row"])
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) if isinstance(columns.get(c), np.ndarray) else columns.get(c, pa.nulls(n, kind)) for c, kind in types.items()], list(types))

@@ -73,3 +73,15 @@ def test_job_returns_the_folds_and_base_figures(spark, small_folder):
         assert (row.held_out, row.n_tokens, row.train_tokens) == (held_out[doc], len(tokens[doc]), sum(counts.values()))
         assert row.n_known == sum(counts[t] > 0 for t in tokens[doc]) and row.score < 0
         assert row.base_score == pytest.approx(sum(math.log10(counts[t] + 1) - total for t in tokens[doc]))
+
+
+def test_word_pairs_of_texts_are_not_stored(spark, monkeypatch):
+    """Tables kept between steps hold counts of words, not a row for every word of every text."""
+    stored = []
+    cut = pitman_yor.cut_lineage
+    monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", 10)
+    monkeypatch.setattr(pitman_yor, "cut_lineage", lambda df, *names: stored.append(cut(df, *names)) or stored[-1])
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in range(100))) for i in range(200)], "doc_id long, text string")
+    rows = pitman_yor.score_texts(docs, docs.doc_id < 100).collect()
+    assert len(rows) == 200 and len({round(r.score, 6) for r in rows}) == 1
+    assert max(df.count() for df in stored) < 5_000
